@@ -57,7 +57,7 @@ def client(value: Column) -> Column:
 def user_agent(value: Column) -> Column:
     """Text between the last two double quotes; null with fewer than two quotes."""
     parts = F.split(value, '"')
-    return F.when(F.size(parts) >= 3, F.try_element_at(parts, -2))
+    return F.when(F.size(parts) >= 3, F.try_element_at(parts, F.lit(-2)))
 
 
 def url_path(url_col: Column) -> Column:
@@ -73,4 +73,4 @@ def logged_instant(value: Column) -> Column:
 
 def server_name(source_file: Column) -> Column:
     """The second-to-last '/'-separated segment of the landed file path."""
-    return F.try_element_at(F.split(source_file, "/"), -2)
+    return F.try_element_at(F.split(source_file, "/"), F.lit(-2))

@@ -128,12 +128,12 @@ def header_tokens(value: Column) -> Column:
 
 def device_ip(value: Column) -> Column:
     """Second header token: the management address of the sending device."""
-    return F.try_element_at(header_tokens(value), 2)
+    return F.try_element_at(header_tokens(value), F.lit(2))
 
 
 def device_name(value: Column) -> Column:
     """Third header token: the device name as the log writes it."""
-    return F.try_element_at(header_tokens(value), 3)
+    return F.try_element_at(header_tokens(value), F.lit(3))
 
 
 def millis_to_timestamp(ms: Column) -> Column:

@@ -31,7 +31,8 @@ def valid_requests(spark: SparkSession, tables: str) -> DataFrame:
     return P.access_valid(P.with_access_fields(access_lines(spark, tables)))
 
 
-_URL_ORDER = [F.col("count").desc(), F.col("url").asc()]
+def _url_order():
+    return [F.col("count").desc(), F.col("url").asc()]
 
 
 def access_parse(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +71,7 @@ URL_COUNTS_SQL = f"SELECT url, count(*) AS count FROM ({ACCESS_VALID_SQL}) GROUP
 
 def url_ranking(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """The ``k`` most requested URLs of a line table, count descending then url."""
-    return R.top_k(url_counts_of(P.valid_requests(lines)), _URL_ORDER, k)
+    return R.top_k(url_counts_of(P.valid_requests(lines)), _url_order(), k)
 
 
 def top_url_ranking(spark: SparkSession, tables: str, k: int = REPORT_SIZE) -> DataFrame:
@@ -83,7 +84,7 @@ TOP_URLS_SQL = f"SELECT * FROM ({URL_COUNTS_SQL}) ORDER BY count DESC, url LIMIT
 def top_urls_per_method(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested URLs of each method, with their rank."""
     counts = R.count_by(valid_requests(spark, tables), "method", "url")
-    return R.top_k_per_group(counts, ["method"], _URL_ORDER, k, rank_col="rank")
+    return R.top_k_per_group(counts, ["method"], _url_order(), k, rank_col="rank")
 
 
 TOP_URLS_PER_METHOD_SQL = f"""
@@ -256,7 +257,7 @@ def url_traffic_pareto(spark: SparkSession, tables: str, share: float = 0.8) ->
     checkpoint_root(spark)
     counts = url_counts(spark, tables).checkpoint(eager=True)
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
-    with_totals = R.running_total(counts, _URL_ORDER, "count", "cum_count")
+    with_totals = R.running_total(counts, _url_order(), "count", "cum_count")
     return (
         with_totals.withColumn("cum_share", F.col("cum_count") / F.lit(float(total) if total else 1.0))
         .where((F.col("cum_count") - F.col("count")) < F.lit(share * total))

@@ -132,12 +132,15 @@ SELECT destip || ':' || destport AS ipandport, count(*) AS count
 FROM ({FIREWALL_VALID_SQL}) GROUP BY 1
 """
 
-_RANK_ORDER = [F.col("count").desc(), F.col("ipandport").asc()]
+
+
+def _rank_order():
+    return [F.col("count").desc(), F.col("ipandport").asc()]
 
 
 def top_sources(spark: SparkSession, tables: str, k: int = REPORT_SIZE) -> DataFrame:
     """The ``k`` busiest source endpoints, count descending then ipandport."""
-    return R.top_k(source_endpoint_counts(spark, tables), _RANK_ORDER, k)
+    return R.top_k(source_endpoint_counts(spark, tables), _rank_order(), k)
 
 
 TOP_SOURCES_SQL = f"""
@@ -147,7 +150,7 @@ SELECT * FROM ({SOURCE_ENDPOINT_COUNTS_SQL}) ORDER BY count DESC, ipandport LIMI
 
 def top_destinations(spark: SparkSession, tables: str, k: int = REPORT_SIZE) -> DataFrame:
     """The ``k`` busiest destination endpoints, count descending then ipandport."""
-    return R.top_k(destination_endpoint_counts(spark, tables), _RANK_ORDER, k)
+    return R.top_k(destination_endpoint_counts(spark, tables), _rank_order(), k)
 
 
 TOP_DESTINATIONS_SQL = f"""
@@ -162,7 +165,7 @@ def endpoint_report(valid: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     direction.  An endpoint in both lists gives two rows.
     """
     counts = R.count_by(endpoint_roles(valid), "direction", "ipandport")
-    return R.top_k_per_group(counts, ["direction"], _RANK_ORDER, k).select(
+    return R.top_k_per_group(counts, ["direction"], _rank_order(), k).select(
         "direction", "ipandport", "count")
 
 
@@ -313,7 +316,7 @@ def top_destinations_per_device(spark: SparkSession, tables: str, k: int = 10) -
         FW.device_ip(F.col("value")).alias("device_ip"),
         FW.endpoint(F.col("destip"), F.col("destport")).alias("ipandport"),
     )
-    return R.top_k_per_group(counts, ["device_ip"], _RANK_ORDER, k, rank_col="rank")
+    return R.top_k_per_group(counts, ["device_ip"], _rank_order(), k, rank_col="rank")
 
 
 TOP_DESTINATIONS_PER_DEVICE_SQL = f"""
@@ -387,7 +390,7 @@ def top_denied_destinations(spark: SparkSession, tables: str, k: int = REPORT_SI
     """The ``k`` destination endpoints most often denied."""
     v = valid_records(spark, tables).where(FW.keyed_text(F.col("value"), "Event") == "Deny")
     counts = R.count_by(v, FW.endpoint(F.col("destip"), F.col("destport")).alias("ipandport"))
-    return R.top_k(counts, _RANK_ORDER, k)
+    return R.top_k(counts, _rank_order(), k)
 
 
 TOP_DENIED_DESTINATIONS_SQL = f"""
