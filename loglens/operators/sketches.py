@@ -1,0 +1,78 @@
+"""Bounded-memory summaries.
+
+Heavy hitters use the Misra-Gries frequent-items summary, which is mergeable
+(Agarwal et al., "Mergeable Summaries", PODS 2012): every task keeps at most
+``k`` counters while it reads its Arrow batches, the per-task summaries are
+added by key in one small aggregation, and a final reduction brings the sum
+back to ``k`` counters.  An item's estimate is never above its true count and
+at most ``N / (k + 1)`` below it, for ``N`` summarised rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import checkpoint_root
+
+
+def frequent_items(df: DataFrame, col: str, k: int = 1000) -> tuple[DataFrame, int]:
+    """Misra-Gries summary of ``col``: at most ``k`` (item, estimate) rows, plus the row count.
+
+    Null items are not counted as items but count towards the total.
+    """
+    schema = T.StructType([
+        T.StructField("item", T.StringType(), True),
+        T.StructField("estimate", T.LongType(), False),
+        T.StructField("is_total", T.BooleanType(), False),
+    ])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Runs in the executors' Python workers; it keeps at most k counters.
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = batch[col].dropna().value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > k:
+                # Subtract the (k+1)-th largest counter from all, keep the positive ones.
+                counters = counters - counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > 0]
+        yield pd.DataFrame({
+            "item": list(counters.index) + [None],
+            "estimate": list(counters.astype("int64").values) + [rows],
+            "is_total": [False] * len(counters) + [True],
+        })
+
+    checkpoint_root(df.sparkSession)
+    partial = df.select(col).mapInPandas(summarize, schema).checkpoint(eager=True)
+    total = partial.where("is_total").agg(F.sum("estimate")).first()[0] or 0
+    merged = (
+        partial.where(~F.col("is_total"))
+        .groupBy("item")
+        .agg(F.sum("estimate").alias("estimate"))
+    )
+    kth = merged.orderBy(F.col("estimate").desc()).limit(k + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min("estimate").alias("m")).first()
+    cut = kth["m"] if kth["n"] > k else 0
+    summary = merged.select(
+        "item", (F.col("estimate") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0)
+    return summary, int(total)
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, k: int = 1000) -> DataFrame:
+    """Items whose share of rows may reach ``support``, with estimated counts.
+
+    Every item with count at least ``support * N`` is returned; no item with
+    count below ``support * N - N / (k + 1)`` is; each estimate is within
+    ``N / (k + 1)`` of the true count.  Returns ``item`` and ``count``.
+    """
+    summary, total = frequent_items(df, col, k)
+    floor = support * total - total / (k + 1)
+    return summary.where(F.col("estimate") >= F.lit(floor)).select(
+        "item", F.col("estimate").alias("count"))
