@@ -279,7 +279,7 @@ def approx_distinct_urls(spark: SparkSession, tables: str, rsd: float = 0.005) -
     return valid_requests(spark, tables).agg(F.approx_count_distinct("url", rsd).alias("distinct_urls"))
 
 
-APPROX_DISTINCT_URLS_SQL = f"SELECT count(DISTINCT url) AS distinct_urls FROM ({ACCESS_VALID_SQL})"
+EXACT_DISTINCT_URLS_SQL = f"SELECT count(DISTINCT url) AS distinct_urls FROM ({ACCESS_VALID_SQL})"
 
 
 def approx_bytes_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:

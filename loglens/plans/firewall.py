@@ -489,7 +489,7 @@ def approx_distinct_sources_per_destination(spark: SparkSession, tables: str,
         F.approx_count_distinct("sourceip", rsd).alias("sources"))
 
 
-APPROX_DISTINCT_SOURCES_PER_DESTINATION_SQL = f"""
+EXACT_SOURCES_PER_DESTINATION_SQL = f"""
 SELECT destip || ':' || destport AS ipandport, count(DISTINCT sourceip) AS sources
 FROM ({FIREWALL_VALID_SQL}) GROUP BY 1
 """
