@@ -35,6 +35,19 @@ def url(value: Column) -> Column:
     return F.regexp_extract(value, REQUEST, 2)
 
 
+def request_fields(value: Column) -> dict[str, Column]:
+    """``method`` and ``url`` from one search for the request.
+
+    The matched text is a quote, the method, one space and the URL; neither
+    part holds a space, so plain string functions split it.
+    """
+    found = F.regexp_substr(value, F.lit(REQUEST))
+    return {
+        "method": F.coalesce(F.substring(F.substring_index(found, " ", 1), 2, 16), F.lit("")),
+        "url": F.coalesce(F.substring_index(found, " ", -1), F.lit("")),
+    }
+
+
 def is_valid_request(method_col: Column, url_col: Column) -> Column:
     return (method_col != F.lit("")) & (url_col != F.lit(""))
 

@@ -1,6 +1,6 @@
 """Structuring operators: raw line tables in, typed record tables out.
 
-Each operator is one projection or filter of built-in expressions, so a chain
+Each operator is one projection, generator or filter of built-in expressions, so a chain
 of them compiles into a single whole-stage-generated stage with no shuffle.
 Input is any DataFrame with a ``value`` column of log lines; other columns
 (``source_file``, ``line_no``) are carried through unchanged.
@@ -28,10 +28,21 @@ VISIT_SCHEMA = T.StructType(
 )
 
 
+def _computed_once(lines: DataFrame, fields: dict) -> DataFrame:
+    """Add ``fields`` to every row through a one-row generator.
+
+    Projected fields would be copied by Catalyst into any filter pushed below
+    the projection (the validity filter always is), so each regular
+    expression would run twice per line.  A generator's output is not
+    substituted into filters, so each field is computed exactly once.
+    """
+    row = F.struct(*[col.alias(name) for name, col in fields.items()])
+    return lines.select("*", F.inline(F.array(row)))
+
+
 def with_firewall_fields(lines: DataFrame, utc_offset_hours: int = FW.DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
     """Add the six record fields to a line table, keeping every input column."""
-    fields = FW.record_fields(F.col("value"), utc_offset_hours)
-    return lines.withColumns(fields)
+    return _computed_once(lines, FW.record_fields(F.col("value"), utc_offset_hours))
 
 
 def parse_firewall_log(lines: DataFrame, utc_offset_hours: int = FW.DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
@@ -82,8 +93,7 @@ def first_failing_field(df: DataFrame) -> DataFrame:
 
 def with_access_fields(lines: DataFrame) -> DataFrame:
     """Add ``method`` and ``url`` to a line table, keeping every input column."""
-    value = F.col("value")
-    return lines.withColumns({"method": A.method(value), "url": A.url(value)})
+    return _computed_once(lines, A.request_fields(F.col("value")))
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
