@@ -23,37 +23,40 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: i
     """Label every node with the smallest node of its connected component.
 
     ``edges`` holds one row per link; links are undirected.  Returns
-    ``node`` and ``component``.  Labels spread to neighbours (minimum of own
-    and neighbours' labels) and then jump to their label's label, so long
-    chains settle in a logarithmic number of rounds.
+    ``node`` and ``component``.  Each node starts with the smallest of itself
+    and its neighbours; every round spreads labels to neighbours (keeping the
+    minimum) and then lets each label jump to its own label's label, so long
+    chains settle in a logarithmic number of rounds.  A round is one
+    checkpointed job; the check for changes scans its result.
     """
     checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct()
-    nodes = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node"))).distinct()
-    both = (
+    links = _checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    both = _checkpointed(
         links.where(F.col("a") != F.col("b"))
         .union(links.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b")))
         .distinct()
     )
-    both = _checkpointed(both)
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    labels = _checkpointed(
+        ends.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")))
     for _ in range(max_iterations):
-        spread = both.join(labels, both["a"] == labels["node"]).select(
-            both["b"].alias("node"), labels["label"])
-        merged = labels.union(spread).groupBy("node").agg(F.min("label").alias("label"))
-        parents = merged.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        hop = merged.join(parents, merged["label"] == parents["_parent"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"))
-        updated = _checkpointed(hop)
-        previous = labels.select("node", F.col("label").alias("_old"))
-        changed = (
-            updated.join(previous, "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        spread = (
+            both.join(labels.withColumnRenamed("node", "a"), "a")
+            .groupBy(F.col("b").alias("node"))
+            .agg(F.min("label").alias("_spread"))
         )
-        labels = updated
-        if changed == 0:
+        merged = labels.join(spread, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_spread"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
+        )
+        parents = merged.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
+        hopped = merged.join(parents, merged["label"] == parents["_parent"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old")
+        updated = _checkpointed(hopped)
+        labels = updated.select("node", "label")
+        if updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
 
