@@ -100,3 +100,16 @@ def running_total(df: DataFrame, order: OrderSpec, value_col: str, total_col: st
         .withColumn(total_col, F.col("_offset") + F.col("_local"))
         .drop("_part", "_offset", "_local")
     )
+
+
+def endpoint_counts(records: DataFrame, direction: str) -> DataFrame:
+    """Valid records per ``ip:port`` endpoint in one direction (``source`` or ``destination``)."""
+    prefix = {"source": "source", "destination": "dest"}[direction]
+    key = F.concat_ws(":", F.col(f"{prefix}ip"), F.col(f"{prefix}port")).alias("ipandport")
+    return count_by(records, key)
+
+
+def combine_endpoint_reports(source: DataFrame, destination: DataFrame) -> DataFrame:
+    """Stack a source and a destination ranking with a ``direction`` column (never summed)."""
+    return source.select(F.lit("source").alias("direction"), "ipandport", "count").unionByName(
+        destination.select(F.lit("destination").alias("direction"), "ipandport", "count"))

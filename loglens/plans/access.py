@@ -316,3 +316,13 @@ SELECT coalesce(f.url, o.url) AS url, o.old_count, f.new_count,
        WHEN o.old_count IS NOT NULL AND f.new_count IS NOT NULL THEN 'kept' ELSE 'dropped' END AS status
 FROM f FULL OUTER JOIN o ON f.url = o.url
 """
+
+
+def access_reject_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """Access-log lines without a valid request, per reason."""
+    return R.count_by(access_rejects(access_lines(spark, tables)), "reason")
+
+
+ACCESS_REJECT_REASONS_SQL = f"""
+SELECT reason, count(*) AS count FROM ({ACCESS_REJECT_QUARANTINE_SQL}) GROUP BY 1
+"""

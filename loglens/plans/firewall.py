@@ -112,8 +112,7 @@ LINE_COUNT_SQL = "SELECT count(*) AS line_count FROM fw_lines"
 # ---------------------------------------------------------------- endpoint reports
 
 def source_endpoint_counts(spark: SparkSession, tables: str) -> DataFrame:
-    v = valid_records(spark, tables)
-    return R.count_by(v, FW.endpoint(F.col("sourceip"), F.col("sourceport")).alias("ipandport"))
+    return R.endpoint_counts(valid_records(spark, tables), "source")
 
 
 SOURCE_ENDPOINT_COUNTS_SQL = f"""
@@ -123,8 +122,7 @@ FROM ({FIREWALL_VALID_SQL}) GROUP BY 1
 
 
 def destination_endpoint_counts(spark: SparkSession, tables: str) -> DataFrame:
-    v = valid_records(spark, tables)
-    return R.count_by(v, FW.endpoint(F.col("destip"), F.col("destport")).alias("ipandport"))
+    return R.endpoint_counts(valid_records(spark, tables), "destination")
 
 
 DESTINATION_ENDPOINT_COUNTS_SQL = f"""
@@ -630,3 +628,65 @@ SELECT tok[2] AS device_ip, tok[3] AS device_name, count(*) AS count FROM t
 WHERE len(tok) >= 3 AND tok[2] NOT IN (SELECT device_ip FROM log_devices WHERE device_ip IS NOT NULL)
 GROUP BY 1, 2
 """
+
+
+def device_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sending device (header address and name): lines, valid records and first and last event time.
+
+    Lines with fewer than three header tokens are skipped; event times come
+    from lines whose stamp parses, valid or not.
+    """
+    lines = firewall_lines(spark, tables).where(F.size(FW.header_tokens(F.col("value"))) >= 3)
+    parsed = P.with_firewall_fields(lines)
+    ms = F.when(F.col("time") != "", F.col("time").cast("bigint"))
+    valid = FW.is_valid_record(*[F.col(c) for c in FW.RECORD_FIELDS])
+    return parsed.groupBy(
+        FW.device_ip(F.col("value")).alias("device_ip"), FW.device_name(F.col("value")).alias("device_name")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid).alias("valid"),
+        F.timestamp_millis(F.min(ms)).alias("first_seen"),
+        F.timestamp_millis(F.max(ms)).alias("last_seen"),
+    )
+
+
+DEVICE_ACTIVITY_SQL = f"""
+WITH p AS (SELECT *, string_split(ltrim(value, ' '), ' ') AS tok FROM ({FIREWALL_PARSED_SQL}))
+SELECT tok[2] AS device_ip, tok[3] AS device_name, count(*) AS lines,
+  count(*) FILTER (WHERE sourceip <> '' AND sourceport <> '' AND destip <> '' AND destport <> ''
+                   AND protocol <> '' AND time <> '') AS valid,
+  make_timestamp(min(ms) * 1000) AS first_seen, make_timestamp(max(ms) * 1000) AS last_seen
+FROM p WHERE len(tok) >= 3 GROUP BY 1, 2
+"""
+
+
+def silent_devices(spark: SparkSession, tables: str) -> DataFrame:
+    """In-service inventory devices that sent no line at all.
+
+    A firewall is known by the address in its log headers, a web server by
+    its host name (trimmed, lower case) in the landed file paths.  Lines are
+    reduced to one row per sender before they meet the inventory.
+    """
+    from ..functions import access as A
+
+    fw_senders = firewall_lines(spark, tables).select(
+        FW.device_ip(F.col("value")).alias("sender")).distinct()
+    web_senders = read_table(spark, tables, "web_lines").select(
+        F.lower(A.server_name(F.col("source_file"))).alias("sender")).distinct()
+    devices = read_table(spark, tables, "log_devices").where(F.col("retired_at").isNull())
+    firewalls = devices.where(F.col("kind") == "firewall").withColumn("sender", F.col("device_ip"))
+    webs = devices.where(F.col("kind") == "web").withColumn("sender", F.lower(F.trim(F.col("hostname"))))
+    silent = firewalls.join(fw_senders, "sender", "left_anti").unionByName(
+        webs.join(web_senders, "sender", "left_anti"))
+    return silent.select("device_id", "hostname", "kind", F.lower(F.trim(F.col("site"))).alias("site"))
+
+
+SILENT_DEVICES_SQL = """
+WITH fw AS (SELECT DISTINCT string_split(ltrim(value, ' '), ' ')[2] AS sender FROM fw_lines),
+web AS (SELECT DISTINCT lower(string_split(source_file, '/')[len(string_split(source_file, '/')) - 1]) AS sender
+        FROM web_lines)
+SELECT device_id, hostname, kind, lower(trim(site)) AS site FROM log_devices d
+WHERE retired_at IS NULL AND (
+  (kind = 'firewall' AND NOT EXISTS (SELECT 1 FROM fw WHERE fw.sender = d.device_ip)) OR
+  (kind = 'web' AND NOT EXISTS (SELECT 1 FROM web WHERE web.sender = lower(trim(d.hostname)))))
+"""
