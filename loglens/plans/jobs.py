@@ -20,6 +20,7 @@ from ..session import scratch_path
 from ..sources import files, jdbc, read_log_lines, read_table
 from . import access as web
 from . import firewall as fw
+from .sql import ACCESS_VALID_SQL, FIREWALL_VALID_SQL
 
 # ------------------------------------------------------------------ line count
 
@@ -243,3 +244,15 @@ def access_reject_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     out = scratch_path(spark, "web-quarantine")
     quarantine_access_lines(read_table(spark, tables, "web_lines"), out)
     return read_quarantine(spark, out)
+
+
+ACCESS_LOG_CONVERSION_SQL = f"""
+SELECT source_file, line_no, method, url FROM ({ACCESS_VALID_SQL})
+"""
+
+VISITS_PARTITIONED_EXPORT_SQL = f"""
+SELECT sourceip, TRY_CAST(sourceport AS INTEGER) AS sourceport, destip,
+       TRY_CAST(destport AS INTEGER) AS destport, protocol, time,
+       CAST(make_timestamp(ms * 1000) AS DATE) AS day
+FROM ({FIREWALL_VALID_SQL})
+"""

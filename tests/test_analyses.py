@@ -208,3 +208,54 @@ def test_forecast_shape(spark, small_tables):
     hours = {r["hour_start"] for r in fc.select("hour_start").distinct().collect()}
     assert 0 < len(hours) <= 24
     assert fc.where(F.col("forecast") <= 0).count() == 0
+
+
+def test_forecast_beats_zero_on_held_out_day(spark, data_dir):
+    import os
+
+    from loglens.functions import firewall as FW
+    from loglens.operators import rank as R
+    from loglens.plans import firewall
+
+    tables = os.path.join(data_dir, "sf0.01")
+    v = firewall.valid_records(spark, tables)
+    hour = F.floor(F.col("time").cast("bigint") / F.lit(FW.HOUR_MS)) * F.lit(FW.HOUR_MS)
+    hourly = R.count_by(v, FW.endpoint(F.col("destip"), F.col("destport")).alias("ipandport"),
+                        hour.alias("hour_ms")).cache()
+    last_day = hourly.agg(F.max("hour_ms")).first()[0] // 86_400_000
+    train = hourly.where(F.col("hour_ms") < (last_day - 1) * 86_400_000)
+    held = hourly.where((F.col("hour_ms") >= (last_day - 1) * 86_400_000) & (F.col("hour_ms") < last_day * 86_400_000))
+    fc = timeseries.seasonal_forecast(train, "ipandport", "hour_ms", "count").select(
+        "ipandport", (F.unix_millis("hour_start")).alias("hour_ms"), "forecast")
+    actual = held.select("ipandport", "hour_ms", F.col("count").cast("double").alias("actual"))
+    joined = fc.join(actual, ["ipandport", "hour_ms"], "full_outer").fillna(0.0, ["forecast", "actual"])
+    # The forecast is a mean, so it is judged by squared error against forecasting zero.
+    row = joined.agg(F.avg((F.col("forecast") - F.col("actual")) ** 2).alias("mse"),
+                     F.avg(F.col("actual") ** 2).alias("zero_mse")).first()
+    hourly.unpersist()
+    assert row["mse"] < row["zero_mse"]
+
+
+def test_anomaly_score_finds_planted_scanner(spark):
+    from pyspark.sql import Row
+
+    rnd = random.Random(2)
+    rows = []
+    for i in range(60):
+        for _ in range(rnd.randint(20, 40)):
+            rows.append(Row(sourceip=f"10.1.0.{i}", destip=f"10.9.0.{rnd.randint(1, 3)}",
+                            destport=rnd.choice(["80", "443"]), protocol="TCP", denied=rnd.random() < 0.05))
+    # A made-up scanner: many ports on many hosts, mostly denied.
+    for p in range(300):
+        rows.append(Row(sourceip="10.66.6.6", destip=f"10.9.{p % 7}.{p % 50}", destport=str(p),
+                        protocol=rnd.choice(["TCP", "UDP"]), denied=True))
+    df = spark.createDataFrame(rows)
+    scores = profiles.anomaly_scores(profiles.source_profiles(df))
+    top = scores.orderBy(F.desc("score")).first()
+    assert top["sourceip"] == "10.66.6.6"
+    clustered = profiles.cluster_profiles(profiles.source_profiles(df), k=3)
+    again = profiles.cluster_profiles(profiles.source_profiles(df), k=3)
+    a = {r["sourceip"]: r["cluster"] for r in clustered.collect()}
+    b = {r["sourceip"]: r["cluster"] for r in again.collect()}
+    assert a == b and len(a) == 61
+    assert sum(1 for v in a.values() if v == a["10.66.6.6"]) < 10

@@ -94,3 +94,27 @@ def test_raw_text_stream(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     J.start_line_count(lines, out, ck, available_now=True).awaitTermination()
     assert spark.read.parquet(out).first()["line_count"] == 3
+
+
+def _at(hour, minute, port=443):
+    stamp = f"2024-03-01T{hour:02d}:{minute:02d}:00.000Z"
+    return BASE.replace("2024-03-01T10:00:00.250Z", stamp).replace("=443", f"={port}")
+
+
+def test_watermark_finalises_hours_and_drops_too_late_lines(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    # Stamps are device wall time (UTC+8): 10:xx is 02:xx UTC.
+    _land(landing, "1.parquet", [("f", 1, _at(10, 5)), ("f", 2, _at(10, 50)), ("f", 3, _at(11, 10))])
+    run = J.start_windowed_destination_counts
+    run(stream_landed_files(spark, landing, max_files_per_trigger=1), out, ck, "1 hour",
+        available_now=True).awaitTermination()
+    # The watermark is now 03:10 - 1h = 02:10 UTC: hour 02 is still open, so a line for it counts.
+    _land(landing, "2.parquet", [("g", 1, _at(10, 30)), ("g", 2, _at(14, 0))])
+    run(stream_landed_files(spark, landing, max_files_per_trigger=1), out, ck, "1 hour",
+        available_now=True).awaitTermination()
+    # The watermark is now 05:00 UTC: hours 02 and 03 are final, and a new line for 02 is dropped.
+    _land(landing, "3.parquet", [("h", 1, _at(10, 40)), ("h", 2, _at(16, 0))])
+    run(stream_landed_files(spark, landing, max_files_per_trigger=1), out, ck, "1 hour",
+        available_now=True).awaitTermination()
+    got = sorted((r["hour_start"].hour, r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(2, 3), (3, 1), (6, 1)]
