@@ -1,6 +1,6 @@
-"""Shared SQL fragments for the reference SQL of the queries.
+"""Shared SQL fragments for the DuckDB statements of the queries.
 
-The reference SQL states, in DuckDB's dialect over tables registered under
+Each statement says, in DuckDB's dialect over tables registered under
 their own names (``fw_lines``, ``web_lines``, ...), what each query returns.
 It is written from the column definitions, not from the Spark code, so the
 tests can compare the two.  These fragments parse the lines the same way the

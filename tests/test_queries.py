@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with a DuckDB statement of its result returns the same rows as DuckDB running it."""
 
 import pytest
 
