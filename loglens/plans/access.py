@@ -234,7 +234,8 @@ WHERE length(url) > 500 GROUP BY 1
 def web_hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid requests per UTC hour of their logged local time."""
     v = valid_requests(spark, tables).withColumn("t", A.logged_instant(F.col("value")))
-    return R.count_by(v.where(F.col("t").isNotNull()), F.date_trunc("hour", "t").alias("hour_start"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("t") / F.lit(3600)) * F.lit(3600))
+    return R.count_by(v.where(F.col("t").isNotNull()), hour.alias("hour_start"))
 
 
 _LOGGED_TIME_SQL = """

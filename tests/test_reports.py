@@ -54,3 +54,24 @@ def test_results_independent_of_partitioning(spark, odd_tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_hours_independent_of_session_zone(spark, small_tables):
+    from loglens.plans import analytics
+
+    queries = (access.web_hourly_requests, firewall.hourly_record_counts, analytics.access_sessions,
+               firewall.daily_unique_sources)
+    utc = [as_bag(map(tuple, q(spark, small_tables).collect())) for q in queries]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = [as_bag((tuple(r) for r in q(spark, small_tables).select(
+            *[F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in q(spark, small_tables).dtypes]
+        ).collect())) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    again = [as_bag((tuple(r) for r in q(spark, small_tables).select(
+        *[F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in q(spark, small_tables).dtypes]
+    ).collect())) for q in queries]
+    assert other == again
+    assert all(len(u) > 0 for u in utc)
