@@ -107,6 +107,9 @@ ACCESS_CASES = {
     '"GET /a\tb HTTP/1.1" 200 5': ("GET", "/a\tb", True),
     '"GET /a b HTTP/1.1" 200 5': ("GET", "/a", True),
     '"GET /a\u0085b HTTP/1.1" 200 5': ("GET", "/a", True),
+    '"GET /a\u2028b HTTP/1.1" 200 5': ("GET", "/a", True),
+    '"GET /a\u2029b HTTP/1.1" 200 5': ("GET", "/a", True),
+    '"GET /A%2Fb?q=caf\u00e9 HTTP/1.1" 200 5': ("GET", "/A%2Fb?q=caf\u00e9", True),
     '"-" 400 0': ("", "", False),
 }
 
