@@ -113,3 +113,30 @@ def combine_endpoint_reports(source: DataFrame, destination: DataFrame) -> DataF
     """Stack a source and a destination ranking with a ``direction`` column (never summed)."""
     return source.select(F.lit("source").alias("direction"), "ipandport", "count").unionByName(
         destination.select(F.lit("destination").alias("direction"), "ipandport", "count"))
+
+
+def pareto_head(counts: DataFrame, key: str, count_col: str = "count", share: float = 0.8) -> DataFrame:
+    """The keys that, taken by count descending then key, first reach ``share`` of all counts.
+
+    Adds ``cum_count`` (running total in that order) and ``cum_share``.  Only
+    keys whose count is at least the count at the crossing can be in the
+    answer, so that cut-off is found first from the histogram of count values
+    (a handful of rows: there are at most about sqrt(2N) distinct counts) and
+    only the keys above it are sorted for the running total.
+    """
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    if total == 0:
+        return counts.select(key, count_col, F.lit(0).cast("bigint").alias("cum_count"),
+                             F.lit(0.0).alias("cum_share")).limit(0)
+    target = share * total
+    levels = counts.groupBy(F.col(count_col).alias("_level")).agg(F.sum(count_col).alias("_mass"))
+    # The histogram has at most about sqrt(2N) rows, so one ordered window over it is cheap.
+    above = Window.orderBy(F.col("_level").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    levels = levels.withColumn("_cum", F.sum("_mass").over(above))
+    cut = levels.where(F.col("_cum") >= F.lit(target)).agg(F.max("_level")).first()[0]
+    head = counts.where(F.col(count_col) >= F.lit(cut)) if cut is not None else counts
+    ordered = running_total(head, [F.col(count_col).desc(), F.col(key).asc()], count_col, "cum_count")
+    return (
+        ordered.where((F.col("cum_count") - F.col(count_col)) < F.lit(target))
+        .select(key, count_col, "cum_count", (F.col("cum_count") / F.lit(float(total))).alias("cum_share"))
+    )

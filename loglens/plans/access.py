@@ -251,19 +251,13 @@ FROM (SELECT {_LOGGED_TIME_SQL} AS t FROM ({ACCESS_VALID_SQL})) WHERE t IS NOT N
 def url_traffic_pareto(spark: SparkSession, tables: str, share: float = 0.8) -> DataFrame:
     """The most requested URLs that together make up ``share`` of valid requests.
 
-    The URL counts are materialised once in the checkpoint folder.  Running
-    totals come from a distributed prefix sum over them in (count descending,
-    url) order; the grand total is one aggregate value.
+    The URL counts are materialised once in the checkpoint folder; the head
+    of the distribution is found from the histogram of counts and only it is
+    sorted for the running totals (see :func:`loglens.operators.rank.pareto_head`).
     """
     checkpoint_root(spark)
     counts = url_counts(spark, tables).checkpoint(eager=True)
-    total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
-    with_totals = R.running_total(counts, _url_order(), "count", "cum_count")
-    return (
-        with_totals.withColumn("cum_share", F.col("cum_count") / F.lit(float(total) if total else 1.0))
-        .where((F.col("cum_count") - F.col("count")) < F.lit(share * total))
-        .select("url", "count", "cum_count", "cum_share")
-    )
+    return R.pareto_head(counts, "url", "count", share)
 
 
 URL_TRAFFIC_PARETO_SQL = f"""

@@ -259,3 +259,21 @@ def test_anomaly_score_finds_planted_scanner(spark):
     b = {r["sourceip"]: r["cluster"] for r in again.collect()}
     assert a == b and len(a) == 61
     assert sum(1 for v in a.values() if v == a["10.66.6.6"]) < 10
+
+
+def test_pareto_head_brute_force(spark):
+    rnd = random.Random(4)
+    rows = [(f"k{i:03d}", max(1, int(1000 / (i + 1)) + rnd.randint(0, 2))) for i in range(300)]
+    rows += [("tie-a", 7), ("tie-b", 7), ("tie-c", 7)]
+    df = spark.createDataFrame(rows, "url string, count long")
+    for share in (0.1, 0.5, 0.8, 0.99, 1.0):
+        got = [tuple(r) for r in rank.pareto_head(df, "url", "count", share).orderBy("cum_count").collect()]
+        total = sum(c for _, c in rows)
+        want, cum = [], 0
+        for url, c in sorted(rows, key=lambda r: (-r[1], r[0])):
+            if cum >= share * total:
+                break
+            cum += c
+            want.append((url, c, cum, cum / total))
+        assert [g[:3] for g in got] == [w[:3] for w in want], share
+        assert all(abs(g[3] - w[3]) < 1e-12 for g, w in zip(got, want))
