@@ -73,7 +73,7 @@ def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping
     spark = weighted_edges.sparkSession
     checkpoint_root(spark)
     e = weighted_edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
-    e = e.groupBy("a", "b").agg(F.sum("w").alias("w"))
+    e = _checkpointed(e.groupBy("a", "b").agg(F.sum("w").alias("w")))
     out = e.groupBy("a").agg(F.sum("w").alias("out"))
     transitions = _checkpointed(
         e.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")))

@@ -4,7 +4,8 @@ A profile summarises each source address by volume, fan-out, ports,
 protocols and denied share.  Profiles are built by staged aggregations (one
 partial aggregation per stage, so busy hosts never land whole in one task),
 clustered with MLlib's distributed k-means, and scored against robust
-statistics of all hosts.
+statistics of all hosts.  Profiles are checkpointed once, because fitting
+and scoring read them several times.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 PROFILE_FEATURES = ("records", "endpoints", "hosts", "ports", "protocols", "deny_share")
 
 
@@ -47,6 +50,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 7) -> DataFram
     Returns the profile columns plus ``cluster`` (INT).  k is lowered when
     there are fewer distinct profiles than clusters.
     """
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint(eager=True)
     logged = _log_features(profiles)
     assembled = VectorAssembler(
         inputCols=[f"_l_{c}" for c in PROFILE_FEATURES], outputCol="_raw").transform(logged)
@@ -69,6 +74,8 @@ def anomaly_scores(profiles: DataFrame, accuracy: int = 10000) -> DataFrame:
     square of the z-scores.  Features on which all hosts agree are skipped.
     Returns the profile columns plus ``score``; larger is more unusual.
     """
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint(eager=True)
     logged = _log_features(profiles)
     names = [f"_l_{c}" for c in PROFILE_FEATURES]
     med_row = logged.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in names]).first()
