@@ -41,9 +41,26 @@ def top_k(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: OrderSpec, k: int,
-                    rank_col: str | None = None) -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, optionally with their 1-based rank."""
-    w = Window.partitionBy(*by).orderBy(*_order(order))
+                    rank_col: str | None = None, salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, optionally with their 1-based rank.
+
+    Spark limits each group partially before the shuffle only while ``k`` is
+    within ``spark.sql.optimizer.windowGroupLimitThreshold``.  For larger k
+    the rows are first cut to the top k within (group, salt) sub-groups, so
+    that no task receives more than ``salt_buckets * k`` rows of one group.
+    """
+    cols = _order(order)
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold:
+        salt = F.abs(F.xxhash64(*df.columns)) % F.lit(salt_buckets)
+        sub = Window.partitionBy(*by, "_salt").orderBy(*cols)
+        df = (
+            df.withColumn("_salt", salt)
+            .withColumn("_sub", F.row_number().over(sub))
+            .where(F.col("_sub") <= k)
+            .drop("_salt", "_sub")
+        )
+    w = Window.partitionBy(*by).orderBy(*cols)
     ranked = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
     if rank_col:
         return ranked.withColumnRenamed("_rank", rank_col)

@@ -277,3 +277,17 @@ def test_pareto_head_brute_force(spark):
             want.append((url, c, cum, cum / total))
         assert [g[:3] for g in got] == [w[:3] for w in want], share
         assert all(abs(g[3] - w[3]) < 1e-12 for g, w in zip(got, want))
+
+
+def test_top_k_per_group_above_group_limit_threshold(spark):
+    rnd = random.Random(8)
+    rows = [("g", f"k{i:05d}", rnd.randint(0, 50)) for i in range(3000)] + [("h", "x", 1)]
+    df = spark.createDataFrame(rows, "g string, k string, count long")
+    order = [F.col("count").desc(), F.col("k").asc()]
+    got = rank.top_k_per_group(df, ["g"], order, 1500, "rank")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    want = sorted(rows[:3000], key=lambda r: (-r[2], r[1]))[:1500]
+    got_rows = sorted((r["k"], r["count"], r["rank"]) for r in got.where("g = 'g'").collect())
+    assert got_rows == sorted((k, c, i + 1) for i, (_, k, c) in enumerate(want))
+    assert got.where("g = 'h'").count() == 1
