@@ -118,3 +118,14 @@ def test_watermark_finalises_hours_and_drops_too_late_lines(spark, scratch):
         available_now=True).awaitTermination()
     got = sorted((r["hour_start"].hour, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(2, 3), (3, 1), (6, 1)]
+
+
+def test_stream_table_stored_as_file_or_folder(spark, scratch, small_tables):
+    from loglens.streaming import queries
+
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(small_tables, "fw_lines.parquet")).repartition(3) \
+        .write.parquet(os.path.join(folder, "fw_lines.parquet"))
+    n = spark.read.parquet(os.path.join(small_tables, "fw_lines.parquet")).count()
+    assert queries.streaming_line_count(spark, folder).first()["line_count"] == n
+    assert queries.streaming_line_count(spark, small_tables).first()["line_count"] == n
