@@ -52,14 +52,14 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 7) -> DataFram
     """
     checkpoint_root(profiles.sparkSession)
     profiles = profiles.checkpoint(eager=True)
+    n = profiles.count()
+    if n == 0:
+        return profiles.withColumn("cluster", F.lit(None).cast("int"))
     logged = _log_features(profiles)
     assembled = VectorAssembler(
         inputCols=[f"_l_{c}" for c in PROFILE_FEATURES], outputCol="_raw").transform(logged)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True) \
         .fit(assembled).transform(assembled)
-    n = profiles.count()
-    if n == 0:
-        return profiles.withColumn("cluster", F.lit(None).cast("int"))
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="_features",
                    predictionCol="cluster").fit(scaled)
     out = model.transform(scaled)

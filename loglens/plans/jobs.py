@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import firewall as FW
 from ..operators import parse as P
@@ -113,10 +114,18 @@ def export_visits_by_day(lines: DataFrame, out: str) -> None:
     files.write_partitioned_by_day(dated, out)
 
 
+VISITS_BY_DAY_SCHEMA = T.StructType([*P.VISIT_SCHEMA.fields, T.StructField("day", T.DateType())])
+
+
+def read_visits_by_day(spark: SparkSession, out: str) -> DataFrame:
+    """Visits written by :func:`export_visits_by_day`; no rows when no day was written."""
+    return spark.read.schema(VISITS_BY_DAY_SCHEMA).parquet(out)
+
+
 def visits_partitioned_export(spark: SparkSession, tables: str) -> DataFrame:
     out = scratch_path(spark, "visits-by-day")
     export_visits_by_day(fw.firewall_lines(spark, tables), out)
-    return spark.read.parquet(out)
+    return read_visits_by_day(spark, out)
 
 
 # ------------------------------------------------------------------ quarantine
@@ -142,12 +151,32 @@ def quarantine_firewall_lines(lines: DataFrame, out: str) -> None:
     out_df.write.mode("errorifexists").partitionBy("outcome").parquet(out)
 
 
+_QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        *P.VISIT_SCHEMA.fields,
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+
+def _quarantine_part(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    # Reading the whole folder with its schema prunes to one partition and
+    # gives no rows (not an error) when a run produced none of that outcome.
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(out).where(F.col("outcome") == outcome)
+
+
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/outcome=rejected").select("source_file", "line_no", "value", "reason")
+    """The rejected lines written by :func:`quarantine_firewall_lines` or :func:`quarantine_access_lines`."""
+    return _quarantine_part(spark, out, "rejected").select("source_file", "line_no", "value", "reason")
 
 
 def read_quarantined_visits(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/outcome=valid").select(
+    """The visits written by :func:`quarantine_firewall_lines`."""
+    return _quarantine_part(spark, out, "valid").select(
         "source_file", "line_no", *P.VISIT_SCHEMA.fieldNames())
 
 

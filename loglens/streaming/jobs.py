@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import firewall as FW
@@ -168,9 +169,17 @@ def start_hourly_destination_counts(lines: DataFrame, out: str, checkpoint: str,
     return _run(writer, available_now)
 
 
+HOURLY_UPDATES_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("ipandport", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def latest_hourly_destination_counts(spark, out: str) -> DataFrame:
     """The current (hour, endpoint) counts from the update log written at ``out``."""
-    log = spark.read.parquet(out)
+    log = spark.read.schema(HOURLY_UPDATES_SCHEMA).parquet(out)
     return log.groupBy("hour_start", "ipandport").agg(
         F.max_by("count", "batch_id").alias("count"))
 

@@ -104,3 +104,14 @@ def test_quarantine_accounts_for_every_row(spark, scratch):
     visits = jobs.read_quarantined_visits(spark, out)
     assert sorted(r["line_no"] for r in visits.collect()) == [0, 4]
     assert visits.where(F.col("destport") != 443).count() == 0
+
+
+def test_quarantine_with_no_rejects_or_no_rows(spark, scratch):
+    clean = spark.createDataFrame([("f", 1, BASE)], "source_file string, line_no long, value string")
+    out = os.path.join(scratch, "clean")
+    jobs.quarantine_firewall_lines(clean, out)
+    assert jobs.read_quarantine(spark, out).count() == 0
+    assert jobs.read_quarantined_visits(spark, out).count() == 1
+    empty = os.path.join(scratch, "empty")
+    jobs.quarantine_firewall_lines(clean.limit(0), empty)
+    assert jobs.read_quarantine(spark, empty).count() == 0
