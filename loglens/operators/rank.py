@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 OrderSpec = Sequence[str | Column]
 
 
@@ -139,8 +141,11 @@ def pareto_head(counts: DataFrame, key: str, count_col: str = "count", share: fl
     keys whose count is at least the count at the crossing can be in the
     answer, so that cut-off is found first from the histogram of count values
     (a handful of rows: there are at most about sqrt(2N) distinct counts) and
-    only the keys above it are sorted for the running total.
+    only the keys above it are sorted for the running total.  The counts are
+    checkpointed once, since the total, the histogram and the head read them.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum(count_col)).first()[0] or 0
     if total == 0:
         return counts.select(key, count_col, F.lit(0).cast("bigint").alias("cum_count"),

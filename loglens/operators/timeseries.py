@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
     """Split each key's rows into sessions broken by more than ``gap_seconds`` of silence.
@@ -91,8 +93,11 @@ def hourly_spikes(hourly: DataFrame, key: str, hour_ms: str, count: str,
     population standard deviation are over every hour from the earliest to
     the latest hour of the whole table, hours without rows counting 0; they
     come from per-key sums of counts and squared counts, so empty hours are
-    never materialised.
+    never materialised.  The hourly counts are checkpointed once, because
+    the table-wide hour range and the per-key statistics both read them.
     """
+    checkpoint_root(hourly.sparkSession)
+    hourly = hourly.checkpoint(eager=True)
     bounds = hourly.agg(F.min(hour_ms).alias("lo"), F.max(hour_ms).alias("hi")).first()
     if bounds["lo"] is None:
         return hourly.select(key, F.lit(None).cast("timestamp").alias("hour_start"), count,
@@ -140,8 +145,11 @@ def seasonal_forecast(hourly: DataFrame, key: str, hour_ms: str, count: str) ->
     seventh of that day's counts.  The history is the whole days from the
     first to the last day of the table; the forecast is for the day after.
     Keys and hours of day that never had a row are omitted (forecast 0).
+    The hourly counts are checkpointed once and read twice.
     """
     day_ms = 86_400_000
+    checkpoint_root(hourly.sparkSession)
+    hourly = hourly.checkpoint(eager=True)
     bounds = hourly.agg(F.min(hour_ms).alias("lo"), F.max(hour_ms).alias("hi")).first()
     if bounds["lo"] is None:
         return hourly.select(key, F.lit(None).cast("timestamp").alias("hour_start"),

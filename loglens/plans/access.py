@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions import access as A
 from ..operators import parse as P
 from ..operators import rank as R
-from ..session import checkpoint_root
 from ..sources import read_table
 from .sql import ACCESS_PARSED_SQL, ACCESS_VALID_SQL
 
@@ -251,13 +250,11 @@ FROM (SELECT {_LOGGED_TIME_SQL} AS t FROM ({ACCESS_VALID_SQL})) WHERE t IS NOT N
 def url_traffic_pareto(spark: SparkSession, tables: str, share: float = 0.8) -> DataFrame:
     """The most requested URLs that together make up ``share`` of valid requests.
 
-    The URL counts are materialised once in the checkpoint folder; the head
-    of the distribution is found from the histogram of counts and only it is
-    sorted for the running totals (see :func:`loglens.operators.rank.pareto_head`).
+    The head of the distribution is found from the histogram of counts and
+    only it is sorted for the running totals (see
+    :func:`loglens.operators.rank.pareto_head`).
     """
-    checkpoint_root(spark)
-    counts = url_counts(spark, tables).checkpoint(eager=True)
-    return R.pareto_head(counts, "url", "count", share)
+    return R.pareto_head(url_counts(spark, tables), "url", "count", share)
 
 
 URL_TRAFFIC_PARETO_SQL = f"""
