@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import firewall as FW
 from ..operators import parse as P
+from ..operators.joins import join_small
 from ..operators import rank as R
 from ..sources import read_table
 from .sql import FIREWALL_PARSED_SQL, FIREWALL_VALID_SQL
@@ -282,7 +283,7 @@ def site_record_counts(spark: SparkSession, tables: str) -> DataFrame:
 
     Records are first counted per device address, which leaves one row per
     device, and only then joined to the inventory: the join never sees the
-    record stream.
+    record stream, and the inventory is broadcast only behind a size check.
     """
     per_device = R.count_by(valid_records(spark, tables), FW.device_ip(F.col("value")).alias("device_ip"))
     devices = (
@@ -292,7 +293,7 @@ def site_record_counts(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.min(F.lower(F.trim(F.col("site")))).alias("site"))
     )
     return (
-        per_device.join(devices, on="device_ip", how="left")
+        join_small(per_device, devices, "device_ip", "left")
         .groupBy("site")
         .agg(F.sum("count").alias("count"))
     )
@@ -618,8 +619,8 @@ def unregistered_device_lines(spark: SparkSession, tables: str) -> DataFrame:
     lines = firewall_lines(spark, tables).where(F.size(tokens) >= 3)
     per_device = R.count_by(
         lines, FW.device_ip(F.col("value")).alias("device_ip"), FW.device_name(F.col("value")).alias("device_name"))
-    known = read_table(spark, tables, "log_devices").select("device_ip")
-    return per_device.join(known, on="device_ip", how="left_anti")
+    known = read_table(spark, tables, "log_devices").select("device_ip").distinct()
+    return join_small(per_device, known, "device_ip", "left_anti")
 
 
 UNREGISTERED_DEVICE_LINES_SQL = """

@@ -75,3 +75,20 @@ def test_hours_independent_of_session_zone(spark, small_tables):
     ).collect())) for q in queries]
     assert other == again
     assert all(len(u) > 0 for u in utc)
+
+
+def test_join_small_broadcasts_only_under_the_bound(spark):
+    from loglens.operators.joins import join_small
+
+    large = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k long, v string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        hinted = join_small(large, small, "k", max_rows=10)
+        plain = join_small(large, small, "k", max_rows=4)
+        assert "Broadcast" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == plain.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
