@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .joins import join_small
 
 OrderSpec = Sequence[str | Column]
 
@@ -86,7 +87,7 @@ def dense_rank_by_count(counts: DataFrame, by: Sequence[str], count_col: str = "
     levels = counts.select(*by, count_col).distinct()
     w = Window.partitionBy(*by).orderBy(F.col(count_col).desc())
     ranked_levels = levels.withColumn(rank_col, F.dense_rank().over(w).cast("bigint"))
-    return counts.join(ranked_levels, on=[*by, count_col], how="inner")
+    return join_small(counts, ranked_levels, [*by, count_col])
 
 
 def running_total(df: DataFrame, order: OrderSpec, value_col: str, total_col: str,

@@ -677,8 +677,8 @@ def silent_devices(spark: SparkSession, tables: str) -> DataFrame:
     devices = read_table(spark, tables, "log_devices").where(F.col("retired_at").isNull())
     firewalls = devices.where(F.col("kind") == "firewall").withColumn("sender", F.col("device_ip"))
     webs = devices.where(F.col("kind") == "web").withColumn("sender", F.lower(F.trim(F.col("hostname"))))
-    silent = firewalls.join(fw_senders, "sender", "left_anti").unionByName(
-        webs.join(web_senders, "sender", "left_anti"))
+    silent = join_small(firewalls, fw_senders, "sender", "left_anti").unionByName(
+        join_small(webs, web_senders, "sender", "left_anti"))
     return silent.select("device_id", "hostname", "kind", F.lower(F.trim(F.col("site"))).alias("site"))
 
 
