@@ -4,6 +4,11 @@ A side is broadcast only when it is proven small: its rows are counted first
 and compared with a bound.  Beyond the bound the join falls back to Spark's
 own planning (a shuffle join, with adaptive execution splitting skewed
 partitions), so a table that grows never turns into an oversized broadcast.
+
+Counting costs a pass over the side, so this is for stored tables such as the
+device inventory.  A side derived from the logs is left to adaptive
+execution, which measures it after its shuffle and broadcasts it only when
+it is small, without a second pass.
 """
 
 from __future__ import annotations

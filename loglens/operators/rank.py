@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .joins import join_small
 
 OrderSpec = Sequence[str | Column]
 
@@ -82,12 +81,14 @@ def dense_rank_by_count(counts: DataFrame, by: Sequence[str], count_col: str = "
     A rank is 1 plus the number of distinct larger counts in the group.  The
     distinct count values of a group are few (at most about sqrt(2N) for N
     counted rows), so they are ranked on their own and joined back; no single
-    task ever sorts all rows of a large group.
+    task ever sorts all rows of a large group.  The ranked levels are derived
+    from the counts, so adaptive execution measures them at run time and
+    broadcasts them only when they are small.
     """
     levels = counts.select(*by, count_col).distinct()
     w = Window.partitionBy(*by).orderBy(F.col(count_col).desc())
     ranked_levels = levels.withColumn(rank_col, F.dense_rank().over(w).cast("bigint"))
-    return join_small(counts, ranked_levels, [*by, count_col])
+    return counts.join(ranked_levels, on=[*by, count_col], how="inner")
 
 
 def running_total(df: DataFrame, order: OrderSpec, value_col: str, total_col: str,
