@@ -8,8 +8,8 @@ configured state store (RocksDB in :data:`loglens.session.RECOMMENDED_CONF`),
 which spills to local disk and snapshots to the checkpoint folder.
 
 Sinks are idempotent: file sinks commit each micro-batch once through their
-metadata log, and ``foreachBatch`` sinks overwrite or tag their output with the
-batch id.
+metadata log, and ``foreachBatch`` sinks write each micro-batch to its own
+``batch_id`` partition, replacing only that partition when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -97,13 +97,44 @@ def start_visit_conversion(lines: DataFrame, out: str, checkpoint: str,
     return _run(writer, available_now)
 
 
+def _publish_snapshot(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Write a micro-batch's full result to its own ``batch_id`` partition under ``out``.
+
+    Only that partition is replaced when a batch is replayed; nothing else
+    under ``out`` is touched.  Readers take the newest partition.
+    """
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id").parquet(out)
+    )
+
+
+def latest_snapshot(spark, out: str, schema: T.StructType) -> DataFrame:
+    """The newest result written by :func:`start_line_count`, :func:`start_top_urls` or
+    :func:`start_top_endpoints` (no rows when none was written)."""
+    snapshots = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])) \
+        .parquet(out)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
+LINE_COUNT_SCHEMA = T.StructType([T.StructField("line_count", T.LongType())])
+TOP_URLS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("count", T.LongType())])
+TOP_ENDPOINTS_SCHEMA = T.StructType([
+    T.StructField("direction", T.StringType()),
+    T.StructField("ipandport", T.StringType()),
+    T.StructField("count", T.LongType()),
+])
+
+
 def start_line_count(lines: DataFrame, out: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
-    """Keep the running line count at ``out`` (Parquet, one row, rewritten per batch)."""
+    """Keep the running line count under ``out`` (one snapshot row per micro-batch)."""
     counts = R.count_lines(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out)
+        _publish_snapshot(batch, batch_id, out)
 
     writer = (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
@@ -114,12 +145,11 @@ def start_line_count(lines: DataFrame, out: str, checkpoint: str,
 
 def start_top_urls(lines: DataFrame, out: str, checkpoint: str, k: int = REPORT_SIZE,
                    available_now: bool = False) -> StreamingQuery:
-    """Keep the ``k`` most requested URLs at ``out``, rewritten after every micro-batch."""
+    """Keep the ``k`` most requested URLs under ``out``, one snapshot per micro-batch."""
     counts = url_counts_stream(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        R.top_k(batch, [F.col("count").desc(), F.col("url").asc()], k) \
-            .coalesce(1).write.mode("overwrite").parquet(out)
+        _publish_snapshot(R.top_k(batch, [F.col("count").desc(), F.col("url").asc()], k), batch_id, out)
 
     writer = (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
@@ -130,13 +160,13 @@ def start_top_urls(lines: DataFrame, out: str, checkpoint: str, k: int = REPORT_
 
 def start_top_endpoints(lines: DataFrame, out: str, checkpoint: str, k: int = REPORT_SIZE,
                         available_now: bool = False) -> StreamingQuery:
-    """Keep the top ``k`` endpoints of each direction at ``out``, rewritten per micro-batch."""
+    """Keep the top ``k`` endpoints of each direction under ``out``, one snapshot per micro-batch."""
     counts = endpoint_counts_stream(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         order = [F.col("count").desc(), F.col("ipandport").asc()]
-        R.top_k_per_group(batch, ["direction"], order, k).select("direction", "ipandport", "count") \
-            .coalesce(1).write.mode("overwrite").parquet(out)
+        top = R.top_k_per_group(batch, ["direction"], order, k).select("direction", "ipandport", "count")
+        _publish_snapshot(top, batch_id, out)
 
     writer = (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)

@@ -38,21 +38,21 @@ def streaming_line_count(spark: SparkSession, tables: str) -> DataFrame:
     out, checkpoint = _folders(spark, "stream-line-count")
     J.start_line_count(_lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
-    return spark.read.parquet(out)
+    return J.latest_snapshot(spark, out, J.LINE_COUNT_SCHEMA)
 
 
 def streaming_top_urls(spark: SparkSession, tables: str) -> DataFrame:
     out, checkpoint = _folders(spark, "stream-top-urls")
     J.start_top_urls(_lines(spark, tables, "web_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
-    return spark.read.parquet(out)
+    return J.latest_snapshot(spark, out, J.TOP_URLS_SCHEMA)
 
 
 def streaming_top_endpoints(spark: SparkSession, tables: str) -> DataFrame:
     out, checkpoint = _folders(spark, "stream-top-endpoints")
     J.start_top_endpoints(_lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
-    return spark.read.parquet(out)
+    return J.latest_snapshot(spark, out, J.TOP_ENDPOINTS_SCHEMA)
 
 
 def streaming_hourly_destination_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -54,10 +54,10 @@ def test_running_counts_across_batches(spark, scratch):
     landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
     _land(landing, "1.parquet", _fw_rows("f", 4) + [("f", 9, "")])
     J.start_line_count(stream_landed_files(spark, landing), out, ck, available_now=True).awaitTermination()
-    assert spark.read.parquet(out).first()["line_count"] == 5
+    assert J.latest_snapshot(spark, out, J.LINE_COUNT_SCHEMA).first()["line_count"] == 5
     _land(landing, "2.parquet", _fw_rows("g", 2))
     J.start_line_count(stream_landed_files(spark, landing), out, ck, available_now=True).awaitTermination()
-    assert spark.read.parquet(out).first()["line_count"] == 7
+    assert J.latest_snapshot(spark, out, J.LINE_COUNT_SCHEMA).first()["line_count"] == 7
 
 
 def req(url):
@@ -70,7 +70,8 @@ def test_top_urls_stream(spark, scratch):
     J.start_top_urls(stream_landed_files(spark, landing), out, ck, k=2, available_now=True).awaitTermination()
     _land(landing, "2.parquet", [("w", 4, req("/c")), ("w", 5, req("/c")), ("w", 6, req("/c"))])
     J.start_top_urls(stream_landed_files(spark, landing), out, ck, k=2, available_now=True).awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(out).orderBy(F.desc("count")).collect()] == [("/c", 3), ("/b", 2)]
+    latest = J.latest_snapshot(spark, out, J.TOP_URLS_SCHEMA)
+    assert [tuple(r) for r in latest.orderBy(F.desc("count")).collect()] == [("/c", 3), ("/b", 2)]
 
 
 def test_hourly_counts_late_lines_update(spark, scratch):
@@ -93,7 +94,7 @@ def test_raw_text_stream(spark, scratch):
     lines = stream_landed_files(spark, landing, file_format="text")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     J.start_line_count(lines, out, ck, available_now=True).awaitTermination()
-    assert spark.read.parquet(out).first()["line_count"] == 3
+    assert J.latest_snapshot(spark, out, J.LINE_COUNT_SCHEMA).first()["line_count"] == 3
 
 
 def _at(hour, minute, port=443):
