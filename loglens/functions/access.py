@@ -28,10 +28,12 @@ LOGGED_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def method(value: Column) -> Column:
+    """Request method of the first request in the line; '' when none."""
     return F.regexp_extract(value, REQUEST, 1)
 
 
 def url(value: Column) -> Column:
+    """URL of the first request in the line; '' when none."""
     return F.regexp_extract(value, REQUEST, 2)
 
 
@@ -49,6 +51,7 @@ def request_fields(value: Column) -> dict[str, Column]:
 
 
 def is_valid_request(method_col: Column, url_col: Column) -> Column:
+    """True when both method and URL are non-empty."""
     return (method_col != F.lit("")) & (url_col != F.lit(""))
 
 

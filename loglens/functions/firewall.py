@@ -50,22 +50,27 @@ def keyed_text(value: Column, key: str) -> Column:
 
 
 def source_ip(value: Column) -> Column:
+    """Source IPv4 address text (a NAT key that comes first counts); '' when absent."""
     return keyed_value(value, "SrcIPAddr", IPV4)
 
 
 def dest_ip(value: Column) -> Column:
+    """Destination IPv4 address text; '' when absent."""
     return keyed_value(value, "DstIPAddr", IPV4)
 
 
 def source_port(value: Column) -> Column:
+    """Source port digits; '' when absent."""
     return keyed_value(value, "SrcPort", PORT)
 
 
 def dest_port(value: Column) -> Column:
+    """Destination port digits; '' when absent."""
     return keyed_value(value, "DstPort", PORT)
 
 
 def protocol(value: Column) -> Column:
+    """Protocol: letters, digits and underscores; '' when absent."""
     return keyed_value(value, "Protocol", PROTOCOL)
 
 
@@ -137,6 +142,7 @@ def device_name(value: Column) -> Column:
 
 
 def millis_to_timestamp(ms: Column) -> Column:
+    """Timestamp of an epoch-millisecond instant."""
     return F.timestamp_millis(ms)
 
 

@@ -22,6 +22,7 @@ REPORT_URL_WIDTH = 500
 
 
 def access_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed access-log line table under ``tables``."""
     return read_table(spark, tables, "web_lines")
 
 
@@ -43,6 +44,7 @@ ACCESS_PARSE_SQL = f"SELECT source_file, line_no, method, url FROM ({ACCESS_PARS
 
 
 def access_valid_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Method and URL of every valid request, copies included."""
     return P.valid_requests(access_lines(spark, tables)).select("method", "url")
 
 
@@ -50,6 +52,7 @@ ACCESS_VALID_REQUESTS_SQL = f"SELECT method, url FROM ({ACCESS_VALID_SQL})"
 
 
 def access_compact_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid requests as compact ``METHOD url`` lines."""
     return P.format_requests(P.valid_requests(access_lines(spark, tables)))
 
 
@@ -57,6 +60,7 @@ ACCESS_COMPACT_LINES_SQL = f"SELECT method || ' ' || url AS value FROM ({ACCESS_
 
 
 def url_counts_of(requests: DataFrame) -> DataFrame:
+    """Requests per URL of a table of valid requests."""
     return R.count_by(requests, "url")
 
 
@@ -74,6 +78,7 @@ def url_ranking(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 
 
 def top_url_ranking(spark: SparkSession, tables: str, k: int = REPORT_SIZE) -> DataFrame:
+    """The ``k`` most requested URLs of ``web_lines``."""
     return url_ranking(access_lines(spark, tables), k)
 
 
@@ -103,6 +108,7 @@ STATUS_COUNTS_SQL = f"SELECT status, count(*) AS count FROM ({ACCESS_PARSED_SQL}
 
 
 def url_path_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid requests per URL path (the URL before its first '?')."""
     return R.count_by(valid_requests(spark, tables), A.url_path(F.col("url")).alias("path"))
 
 
@@ -112,6 +118,7 @@ SELECT split_part(url, '?', 1) AS path, count(*) AS count FROM ({ACCESS_VALID_SQ
 
 
 def top_clients(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
+    """The ``k`` client addresses sending the most valid requests."""
     counts = R.count_by(valid_requests(spark, tables), A.client(F.col("value")).alias("client"))
     return R.top_k(counts, [F.col("count").desc(), F.col("client").asc()], k)
 
@@ -157,6 +164,7 @@ FROM ({ACCESS_VALID_SQL}) GROUP BY 1
 
 
 def user_agent_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid requests per user agent (text between the last two quotes; null without them)."""
     return R.count_by(valid_requests(spark, tables), A.user_agent(F.col("value")).alias("agent"))
 
 
@@ -188,6 +196,7 @@ FROM ({ACCESS_PARSED_SQL}) GROUP BY 1
 
 
 def web_line_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of lines in the access log, blank and malformed lines included."""
     return R.count_lines(access_lines(spark, tables))
 
 
@@ -201,6 +210,7 @@ def access_rejects(lines: DataFrame) -> DataFrame:
 
 
 def access_reject_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines without a valid request, unchanged, with the reason."""
     return access_rejects(access_lines(spark, tables)).select("source_file", "line_no", "value", "reason")
 
 
@@ -211,6 +221,7 @@ FROM ({ACCESS_PARSED_SQL}) WHERE method = '' OR url = ''
 
 
 def dedup_access_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per (source_file, line_no) of the access-log lines, with its text."""
     return access_lines(spark, tables).dropDuplicates(["source_file", "line_no"]).select(
         "source_file", "line_no", "value")
 

@@ -25,6 +25,7 @@ REPORT_SIZE = 500
 
 
 def firewall_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed firewall line table under ``tables``."""
     return read_table(spark, tables, "fw_lines")
 
 
@@ -113,6 +114,7 @@ LINE_COUNT_SQL = "SELECT count(*) AS line_count FROM fw_lines"
 # ---------------------------------------------------------------- endpoint reports
 
 def source_endpoint_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records per source endpoint ``sourceip:sourceport`` (port text as written)."""
     return R.endpoint_counts(valid_records(spark, tables), "source")
 
 
@@ -123,6 +125,7 @@ FROM ({FIREWALL_VALID_SQL}) GROUP BY 1
 
 
 def destination_endpoint_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records per destination endpoint ``destip:destport`` (port text as written)."""
     return R.endpoint_counts(valid_records(spark, tables), "destination")
 
 
@@ -254,6 +257,7 @@ FROM r
 # ---------------------------------------------------------------- breakdowns
 
 def protocol_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records per protocol text (case matters)."""
     return R.count_by(valid_records(spark, tables), "protocol")
 
 
@@ -261,6 +265,7 @@ PROTOCOL_COUNTS_SQL = f"SELECT protocol, count(*) AS count FROM ({FIREWALL_VALID
 
 
 def destination_port_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records per destination port text (``0443`` and ``443`` differ)."""
     return R.count_by(valid_records(spark, tables), "destport")
 
 
@@ -547,6 +552,7 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 
 
 def dedup_firewall_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per (source_file, line_no) of the firewall lines, with its text."""
     return dedup_lines(firewall_lines(spark, tables)).select("source_file", "line_no", "value")
 
 

@@ -81,6 +81,7 @@ def export_compact_lines(lines: DataFrame, out: str) -> None:
 
 
 def firewall_compact_text_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Write compact firewall lines as text to a new folder and read them back."""
     out = scratch_path(spark, "compact-text")
     export_compact_lines(fw.firewall_lines(spark, tables), out)
     return spark.read.text(out)
@@ -102,6 +103,7 @@ def convert_access_log(spark: SparkSession, paths: str | Iterable[str], out: str
 
 
 def access_log_conversion(spark: SparkSession, tables: str) -> DataFrame:
+    """Convert ``web_lines`` to Parquet requests in a new folder and read them back."""
     out = scratch_path(spark, "requests-parquet")
     convert_access_lines(web.access_lines(spark, tables), out)
     return spark.read.parquet(out)
@@ -123,6 +125,7 @@ def read_visits_by_day(spark: SparkSession, out: str) -> DataFrame:
 
 
 def visits_partitioned_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Write visits partitioned by day to a new folder and read them back."""
     out = scratch_path(spark, "visits-by-day")
     export_visits_by_day(fw.firewall_lines(spark, tables), out)
     return read_visits_by_day(spark, out)

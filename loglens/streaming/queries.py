@@ -35,6 +35,7 @@ def restartable_firewall_conversion(spark: SparkSession, tables: str) -> DataFra
 
 
 def streaming_line_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Running count of landed firewall lines."""
     out, checkpoint = _folders(spark, "stream-line-count")
     J.start_line_count(_lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
@@ -42,6 +43,7 @@ def streaming_line_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_top_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Current most requested URLs of the landed access-log lines."""
     out, checkpoint = _folders(spark, "stream-top-urls")
     J.start_top_urls(_lines(spark, tables, "web_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
@@ -49,6 +51,7 @@ def streaming_top_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_top_endpoints(spark: SparkSession, tables: str) -> DataFrame:
+    """Current top source and destination endpoints of the landed firewall lines."""
     out, checkpoint = _folders(spark, "stream-top-endpoints")
     J.start_top_endpoints(_lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
@@ -56,6 +59,7 @@ def streaming_top_endpoints(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_hourly_destination_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Current hourly destination counts after streaming every landed line."""
     out, checkpoint = _folders(spark, "stream-hourly-destinations")
     J.start_hourly_destination_counts(
         _lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True).awaitTermination()
@@ -63,6 +67,7 @@ def streaming_hourly_destination_counts(spark: SparkSession, tables: str) -> Dat
 
 
 def streaming_windowed_counts_watermark(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly destination counts finalised by an event-time watermark."""
     out, checkpoint = _folders(spark, "stream-windowed-destinations")
     J.start_windowed_destination_counts(
         _lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True).awaitTermination()
@@ -70,6 +75,7 @@ def streaming_windowed_counts_watermark(spark: SparkSession, tables: str) -> Dat
 
 
 def streaming_dedup_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each landed firewall file line once, re-landed copies dropped."""
     out, checkpoint = _folders(spark, "stream-dedup")
     J.start_dedup_lines(_lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True) \
         .awaitTermination()
