@@ -92,3 +92,17 @@ def test_join_small_broadcasts_only_under_the_bound(spark):
         assert hinted.count() == plain.count() == 5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_endpoint_in_both_directions_gives_two_rows(spark):
+    from tests.test_fields import BASE
+
+    # Made-up lines: the same endpoint is the source of one record and the destination of another.
+    back = BASE.replace("SrcIPAddr(1003)=10.0.0.5;SrcPort(1004)=40001", "SrcIPAddr(1003)=198.51.100.7;SrcPort(1004)=443")
+    back = back.replace("DstIPAddr(1007)=198.51.100.7;DstPort(1008)=443", "DstIPAddr(1007)=10.0.0.9;DstPort(1008)=53")
+    lines = spark.createDataFrame([("f", 1, BASE), ("f", 2, back), ("f", 3, back)],
+                                  "source_file string, line_no long, value string")
+    report = firewall.endpoint_report(P.valid_firewall_records(lines))
+    rows = sorted(tuple(r) for r in report.collect())
+    assert ("destination", "198.51.100.7:443", 1) in rows and ("source", "198.51.100.7:443", 2) in rows
+    assert len(rows) == 4
