@@ -697,3 +697,42 @@ WHERE retired_at IS NULL AND (
   (kind = 'firewall' AND NOT EXISTS (SELECT 1 FROM fw WHERE fw.sender = d.device_ip)) OR
   (kind = 'web' AND NOT EXISTS (SELECT 1 FROM web WHERE web.sender = lower(trim(d.hostname)))))
 """
+
+
+def top_denied_sources(spark: SparkSession, tables: str, k: int = REPORT_SIZE) -> DataFrame:
+    """The ``k`` source addresses whose records are most often denied, with their denied share."""
+    v = valid_records(spark, tables).withColumn("denied", FW.keyed_text(F.col("value"), "Event") == "Deny")
+    per_source = v.groupBy("sourceip").agg(
+        F.count_if("denied").alias("denied"), F.count(F.lit(1)).alias("records"))
+    ranked = per_source.where(F.col("denied") > 0).withColumn(
+        "denied_share", F.col("denied") / F.col("records"))
+    return R.top_k(ranked, [F.col("denied").desc(), F.col("sourceip").asc()], k)
+
+
+TOP_DENIED_SOURCES_SQL = f"""
+SELECT sourceip, count(*) FILTER (WHERE ev = 'Deny') AS denied, count(*) AS records,
+       (count(*) FILTER (WHERE ev = 'Deny')) / count(*) AS denied_share
+FROM (SELECT sourceip, regexp_extract(value, 'Event\\([0-9]*\\)=([^;]*)', 1) AS ev FROM ({FIREWALL_VALID_SQL}))
+GROUP BY 1 HAVING count(*) FILTER (WHERE ev = 'Deny') > 0
+ORDER BY denied DESC, sourceip LIMIT 500
+"""
+
+
+def hourly_deny_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC hour of event time: valid records, denied records and the denied share."""
+    v = valid_records(spark, tables)
+    denied = FW.keyed_text(F.col("value"), "Event") == "Deny"
+    return (
+        v.groupBy(FW.hour_start(_event_ms()).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(denied).alias("denied"))
+        .withColumn("denied_share", F.col("denied") / F.col("records"))
+    )
+
+
+HOURLY_DENY_SHARE_SQL = f"""
+SELECT make_timestamp((ms // 3600000) * 3600000 * 1000) AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE regexp_extract(value, 'Event\\([0-9]*\\)=([^;]*)', 1) = 'Deny') AS denied,
+       (count(*) FILTER (WHERE regexp_extract(value, 'Event\\([0-9]*\\)=([^;]*)', 1) = 'Deny')) / count(*)
+         AS denied_share
+FROM ({FIREWALL_VALID_SQL}) GROUP BY 1
+"""
