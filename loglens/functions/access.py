@@ -18,38 +18,47 @@ from pyspark.sql import functions as F
 # Request methods that count as a request; TRACE and lower case never match.
 METHODS = ("CONNECT", "DELETE", "GET", "HEAD", "OPTIONS", "PATCH", "POST", "PUT")
 
-# A URL ends at a space, NEL (U+0085), LINE SEPARATOR or PARAGRAPH SEPARATOR.
-REQUEST = '"(' + "|".join(METHODS) + r") ([^ \x{85}\x{2028}\x{2029}]*)"
-
 STATUS = r'" ([0-9]{3}) '
 STATUS_AND_BYTES = r'" [0-9]{3} ([0-9]+)'
 LOGGED_TIME = r"\[([^\]]*)\]"
 LOGGED_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
-def method(value: Column) -> Column:
-    """Request method of the first request in the line; '' when none."""
-    return F.regexp_extract(value, REQUEST, 1)
-
-
-def url(value: Column) -> Column:
-    """URL of the first request in the line; '' when none."""
-    return F.regexp_extract(value, REQUEST, 2)
+# The request as Java's regex engine finds it fastest: a quote, a method, one
+# space and the run of non-space characters.  The URL is then cut at the first
+# line separator with plain string functions (a negated class holding those
+# characters makes the search many times slower).
+REQUEST_RUN = '"(' + "|".join(METHODS) + ") [^ ]*"
+# A URL ends at a space, NEL (U+0085), LINE SEPARATOR or PARAGRAPH SEPARATOR.
+LINE_SEPARATORS = ("\u0085", "\u2028", "\u2029")
 
 
 def request_fields(value: Column) -> dict[str, Column]:
     """``method`` and ``url`` from one search for the request.
 
-    The matched text is a quote, the method, one space and the URL; neither
-    part holds a space, so plain string functions split it.
+    The matched text is a quote, the method, one space and the run of
+    non-space characters; the URL is that run up to its first line separator.
     """
-    found = F.regexp_substr(value, F.lit(REQUEST))
+    found = F.regexp_substr(value, F.lit(REQUEST_RUN))
+    run = F.substring_index(found, " ", -1)
+    for sep in LINE_SEPARATORS:
+        run = F.substring_index(run, sep, 1)
     return {
         "method": F.coalesce(F.substring(F.substring_index(found, " ", 1), 2, 16), F.lit("")),
-        "url": F.coalesce(F.substring_index(found, " ", -1), F.lit("")),
+        "url": F.coalesce(run, F.lit("")),
     }
 
 
+def method(value: Column) -> Column:
+    """Request method of the first request in the line; '' when none."""
+    return request_fields(value)["method"]
+
+
+def url(value: Column) -> Column:
+    """URL of the first request in the line; '' when none."""
+    return request_fields(value)["url"]
+
+
 def is_valid_request(method_col: Column, url_col: Column) -> Column:
     """True when both method and URL are non-empty."""
     return (method_col != F.lit("")) & (url_col != F.lit(""))
