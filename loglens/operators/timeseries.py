@@ -121,20 +121,29 @@ def linear_trend(points: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x'`` with ``x'`` measured from the smallest ``x``.
 
     One row: ``slope``, ``intercept`` and ``points``.  With a single point the
-    slope is 0 and the intercept that point's ``y``.
+    slope is 0 and the intercept that point's ``y``.  ``x`` and ``y`` are
+    integers (hours and counts); the sums are exact decimals, shifted to the
+    smallest ``x`` algebraically within the same single aggregation, so only
+    the final divisions round.
     """
-    agg = points.agg(
-        F.regr_slope(F.col(y).cast("double"), F.col(x).cast("double")).alias("_slope"),
-        F.avg(F.col(y).cast("double")).alias("_my"),
-        F.avg(F.col(x).cast("double")).alias("_mx"),
-        F.min(F.col(x).cast("double")).alias("_x0"),
-        F.count(F.lit(1)).alias("points"),
+    dx = F.col(x).cast("decimal(38,0)")
+    dy = F.col(y).cast("decimal(38,0)")
+    raw = points.agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"), F.min(dx).alias("x0"),
+        F.sum(dx).alias("sx"), F.sum(dy).alias("sy"),
+        F.sum(dx * dx).alias("sxx"), F.sum(dx * dy).alias("sxy"),
     )
-    slope = F.coalesce(F.col("_slope"), F.lit(0.0))
-    return agg.select(
+    n, x0, sy = F.col("n"), F.col("x0"), F.col("sy")
+    sx = F.col("sx") - n * x0
+    sxx = F.col("sxx") - F.lit(2) * x0 * F.col("sx") + n * x0 * x0
+    sxy = F.col("sxy") - x0 * sy
+    denominator = n * sxx - sx * sx
+    slope = F.when(denominator != 0,
+                   (n * sxy - sx * sy).cast("double") / denominator.cast("double")).otherwise(F.lit(0.0))
+    return raw.where(F.col("n") > 0).select(
         slope.alias("slope"),
-        (F.col("_my") - slope * (F.col("_mx") - F.col("_x0"))).alias("intercept"),
-        "points",
+        ((sy.cast("double") - slope * sx.cast("double")) / n.cast("double")).alias("intercept"),
+        n.cast("bigint").alias("points"),
     )
 
 
