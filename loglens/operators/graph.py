@@ -13,21 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .joins import HOT_KEY_ROWS, hot_keys, skew_aware_join
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: int = 100,
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``edges`` holds one row per link; links are undirected.  Returns
     ``node`` and ``component``.  Each node starts with the smallest of itself
     and its neighbours; every round spreads labels to neighbours (keeping the
     minimum) and then lets each label jump to its own label's label, so long
-    chains settle in a logarithmic number of rounds.  A round is one
-    checkpointed job; the check for changes scans its result.
+    chains settle in a logarithmic number of rounds.
+
+    Two joins meet very uneven keys: hubs with millions of neighbours, and the
+    label of a giant component shared by most nodes.  Keys with more than
+    ``hot_rows`` rows are joined by broadcasting their few partner rows (see
+    :func:`loglens.operators.joins.skew_aware_join`), so no task receives all
+    rows of one hub or one component.
     """
     checkpoint_root(edges.sparkSession)
     links = _checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
@@ -36,23 +43,24 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: i
         .union(links.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b")))
         .distinct()
     )
+    hubs = _checkpointed(hot_keys(both, "a", hot_rows))
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
         links.select(F.col("b").alias("node"), F.col("a").alias("other")))
     labels = _checkpointed(
         ends.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")))
     for _ in range(max_iterations):
         spread = (
-            both.join(labels.withColumnRenamed("node", "a"), "a")
+            skew_aware_join(both, labels, "a", "node", "inner", hot=hubs)
             .groupBy(F.col("b").alias("node"))
             .agg(F.min("label").alias("_spread"))
         )
-        merged = labels.join(spread, "node", "left").select(
+        merged = _checkpointed(labels.join(spread, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("_spread"), F.col("label"))).alias("label"),
             F.col("label").alias("_old"),
-        )
+        ))
         parents = merged.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        hopped = merged.join(parents, merged["label"] == parents["_parent"], "left").select(
+        hopped = skew_aware_join(merged, parents, "label", "_parent", "left", min_rows=hot_rows).select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old")
         updated = _checkpointed(hopped)
         labels = updated.select("node", "label")
@@ -62,13 +70,14 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: i
 
 
 def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tolerance: float = 1e-10, max_iterations: int = 200) -> DataFrame:
+             tolerance: float = 1e-10, max_iterations: int = 200, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Stationary PageRank over a weighted directed graph.
 
     ``rank(b) = (1-d)/n + d * (sum_a rank(a) * w(a,b) / out(a) + dangling / n)``
     where ``dangling`` is the rank held by nodes without outgoing weight.
     Iterates until the L1 change is below ``tolerance``.  Returns ``node``
-    and ``rank``; ranks sum to 1.
+    and ``rank``; ranks sum to 1.  Sources with more than ``hot_rows``
+    out-links receive their rank by broadcast, not through one task.
     """
     spark = weighted_edges.sparkSession
     checkpoint_root(spark)
@@ -85,9 +94,10 @@ def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
+    hubs = _checkpointed(hot_keys(transitions, "a", hot_rows))
     for _ in range(max_iterations):
         flow = (
-            transitions.join(ranks.select(F.col("node").alias("a"), "rank"), "a")
+            skew_aware_join(transitions, ranks.select("node", "rank"), "a", "node", "inner", hot=hubs)
             .groupBy(F.col("b").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )

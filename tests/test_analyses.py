@@ -291,3 +291,17 @@ def test_top_k_per_group_above_group_limit_threshold(spark):
     got_rows = sorted((r["k"], r["count"], r["rank"]) for r in got.where("g = 'g'").collect())
     assert got_rows == sorted((k, c, i + 1) for i, (_, k, c) in enumerate(want))
     assert got.where("g = 'h'").count() == 1
+
+
+def test_graph_results_same_with_hot_key_paths(spark, small_tables):
+    from loglens.plans import firewall
+
+    v = firewall.valid_records(spark, small_tables)
+    plain = {r["node"]: r["component"] for r in graph.connected_components(v, "sourceip", "destip").collect()}
+    forced = {r["node"]: r["component"] for r in
+              graph.connected_components(v, "sourceip", "destip", hot_rows=5).collect()}
+    assert plain == forced
+    w = v.groupBy("sourceip", "destip").count()
+    a = {r["node"]: r["rank"] for r in graph.pagerank(w, "sourceip", "destip", "count").collect()}
+    b = {r["node"]: r["rank"] for r in graph.pagerank(w, "sourceip", "destip", "count", hot_rows=5).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)

@@ -106,3 +106,18 @@ def test_endpoint_in_both_directions_gives_two_rows(spark):
     rows = sorted(tuple(r) for r in report.collect())
     assert ("destination", "198.51.100.7:443", 1) in rows and ("source", "198.51.100.7:443", 2) in rows
     assert len(rows) == 4
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from loglens.operators.joins import hot_keys, skew_aware_join
+
+    # Made-up skew: one key holds most rows of the large side.
+    large = spark.createDataFrame([("hub", i) for i in range(500)] + [(f"n{i}", i) for i in range(50)],
+                                  "a string, b long")
+    small = spark.createDataFrame([("hub", 1)] + [(f"n{i}", i) for i in range(0, 50, 2)], "a string, label long")
+    for how in ("inner", "left"):
+        plain = large.join(small, "a", how)
+        skewed = skew_aware_join(large, small, "a", "a", how, min_rows=100)
+        assert sorted(map(tuple, skewed.select(*plain.columns).collect()), key=str) == \
+            sorted(map(tuple, plain.collect()), key=str)
+    assert [r["_hot"] for r in hot_keys(large, "a", 100).collect()] == ["hub"]
