@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .joins import skew_aware_join
 
 OrderSpec = Sequence[str | Column]
 
@@ -75,20 +76,25 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def dense_rank_by_count(counts: DataFrame, by: Sequence[str], count_col: str = "count",
-                        rank_col: str = "rank") -> DataFrame:
+                        rank_col: str = "rank", hot_rows: int | None = None) -> DataFrame:
     """Rank rows within ``by`` groups so that equal counts share a rank, with no gaps.
 
     A rank is 1 plus the number of distinct larger counts in the group.  The
     distinct count values of a group are few (at most about sqrt(2N) for N
     counted rows), so they are ranked on their own and joined back; no single
-    task ever sorts all rows of a large group.  The ranked levels are derived
-    from the counts, so adaptive execution measures them at run time and
-    broadcasts them only when they are small.
+    task ever sorts all rows of a large group.  Low counts (a count of 1 in
+    particular) are shared by most rows, so the join back broadcasts the rank
+    of such hot levels instead of sending all their rows to one task.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     levels = counts.select(*by, count_col).distinct()
     w = Window.partitionBy(*by).orderBy(F.col(count_col).desc())
-    ranked_levels = levels.withColumn(rank_col, F.dense_rank().over(w).cast("bigint"))
-    return counts.join(ranked_levels, on=[*by, count_col], how="inner")
+    ranked_levels = levels.select(
+        F.struct(*by, count_col).alias("_level"), F.dense_rank().over(w).cast("bigint").alias(rank_col))
+    keyed = counts.withColumn("_level", F.struct(*by, count_col))
+    options = {} if hot_rows is None else {"min_rows": hot_rows}
+    return skew_aware_join(keyed, ranked_levels, "_level", "_level", "inner", **options).drop("_level")
 
 
 def running_total(df: DataFrame, order: OrderSpec, value_col: str, total_col: str,

@@ -181,8 +181,11 @@ def test_running_total_matches_sequential(spark):
 def test_dense_rank_by_count(spark):
     rows = [("s", "a", 5), ("s", "b", 5), ("s", "c", 3), ("s", "d", 1), ("d", "a", 2)]
     df = spark.createDataFrame(rows, "direction string, ipandport string, count long")
-    got = {(r["direction"], r["ipandport"]): r["rank"] for r in rank.dense_rank_by_count(df, ["direction"]).collect()}
-    assert got == {("s", "a"): 1, ("s", "b"): 1, ("s", "c"): 2, ("s", "d"): 3, ("d", "a"): 1}
+    want = {("s", "a"): 1, ("s", "b"): 1, ("s", "c"): 2, ("s", "d"): 3, ("d", "a"): 1}
+    for hot_rows in (None, 1):
+        got = {(r["direction"], r["ipandport"]): r["rank"]
+               for r in rank.dense_rank_by_count(df, ["direction"], hot_rows=hot_rows).collect()}
+        assert got == want
 
 
 def test_top_k_per_group_ties(spark):
