@@ -78,9 +78,24 @@ def windowed_destination_counts_stream(lines: DataFrame, watermark: str = "2 hou
     )
 
 
-def dedup_lines_stream(lines: DataFrame) -> DataFrame:
-    """Each (source_file, line_no) once, whatever the order in which copies arrive."""
-    return lines.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "value")
+def dedup_lines_stream(lines: DataFrame, retain: str | None = None) -> DataFrame:
+    """Each (source_file, line_no) once.
+
+    By default every key seen is remembered, so copies are dropped whatever
+    the order or delay of their arrival (state grows with the distinct file
+    lines).  With ``retain`` (for example ``"48 hours"``) a key is remembered
+    only until the event-time watermark, taken from the hour in the file
+    name, has passed it by that much, which bounds the state; copies that
+    re-land later than that are kept again.
+    """
+    key = ["source_file", "line_no"]
+    if retain is None:
+        return lines.dropDuplicates(key).select("source_file", "line_no", "value")
+    timed = lines.withColumn("_file_hour", F.timestamp_millis(FW.file_hour_millis(F.col("source_file"))))
+    return (
+        timed.withWatermark("_file_hour", retain).dropDuplicatesWithinWatermark(key)
+        .select("source_file", "line_no", "value")
+    )
 
 
 # ------------------------------------------------------------------ started queries
@@ -225,11 +240,11 @@ def start_windowed_destination_counts(lines: DataFrame, out: str, checkpoint: st
     return _run(writer, available_now)
 
 
-def start_dedup_lines(lines: DataFrame, out: str, checkpoint: str,
-                      available_now: bool = False) -> StreamingQuery:
-    """Append each file line to Parquet at ``out`` once, dropping re-landed copies."""
+def start_dedup_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                      retain: str | None = None) -> StreamingQuery:
+    """Append each file line to Parquet at ``out`` once, dropping re-landed copies (see :func:`dedup_lines_stream`)."""
     writer = (
-        dedup_lines_stream(lines).writeStream.format("parquet")
+        dedup_lines_stream(lines, retain).writeStream.format("parquet")
         .outputMode("append").option("checkpointLocation", checkpoint).option("path", out)
     )
     return _run(writer, available_now)

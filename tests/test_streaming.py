@@ -130,3 +130,16 @@ def test_stream_table_stored_as_file_or_folder(spark, scratch, small_tables):
     n = spark.read.parquet(os.path.join(small_tables, "fw_lines.parquet")).count()
     assert queries.streaming_line_count(spark, folder).first()["line_count"] == n
     assert queries.streaming_line_count(spark, small_tables).first()["line_count"] == n
+
+
+def test_dedup_stream_with_bounded_state(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    f1, f2 = "/landing/fw/c/d/2024050600.log", "/landing/fw/c/d/2024050601.log"
+    _land(landing, "1.parquet", [(f1, 1, "a"), (f1, 1, "a"), (f1, 2, "b")])
+    J.start_dedup_lines(stream_landed_files(spark, landing), out, ck, available_now=True,
+                        retain="48 hours").awaitTermination()
+    _land(landing, "2.parquet", [(f1, 2, "b"), (f2, 1, "c")])
+    J.start_dedup_lines(stream_landed_files(spark, landing), out, ck, available_now=True,
+                        retain="48 hours").awaitTermination()
+    rows = sorted((r["source_file"], r["line_no"]) for r in spark.read.parquet(out).collect())
+    assert rows == [(f1, 1), (f1, 2), (f2, 1)]
