@@ -121,3 +121,16 @@ def test_skew_aware_join_equals_plain_join(spark):
         assert sorted(map(tuple, skewed.select(*plain.columns).collect()), key=str) == \
             sorted(map(tuple, plain.collect()), key=str)
     assert [r["_hot"] for r in hot_keys(large, "a", 100).collect()] == ["hub"]
+
+
+def test_scans_read_only_the_columns_they_use(spark, small_tables):
+    checks = {
+        firewall.endpoint_report_union: "struct<value:string>",
+        firewall.protocol_counts: "struct<value:string>",
+        access.url_counts: "struct<value:string>",
+        firewall.duplicate_line_report: "struct<source_file:string,line_no:bigint>",
+        access.server_request_counts: "struct<source_file:string,value:string>",
+    }
+    for query, schema in checks.items():
+        plan = query(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+        assert f"ReadSchema: {schema}" in plan, (query.__name__, plan[:2000])
