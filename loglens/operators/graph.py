@@ -43,14 +43,16 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: i
         .union(links.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b")))
         .distinct()
     )
-    hubs = _checkpointed(hot_keys(both, "a", hot_rows))
+    n_links = both.count()
+    hubs = _checkpointed(hot_keys(both, "a", hot_rows)) if n_links > hot_rows else None
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
         links.select(F.col("b").alias("node"), F.col("a").alias("other")))
     labels = _checkpointed(
         ends.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")))
+    n_nodes = labels.count()
     for _ in range(max_iterations):
         spread = (
-            skew_aware_join(both, labels, "a", "node", "inner", hot=hubs)
+            skew_aware_join(both, labels, "a", "node", "inner", hot=hubs, min_rows=hot_rows, large_rows=n_links)
             .groupBy(F.col("b").alias("node"))
             .agg(F.min("label").alias("_spread"))
         )
@@ -60,7 +62,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: i
             F.col("label").alias("_old"),
         ))
         parents = merged.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        hopped = skew_aware_join(merged, parents, "label", "_parent", "left", min_rows=hot_rows).select(
+        hopped = skew_aware_join(merged, parents, "label", "_parent", "left", min_rows=hot_rows,
+                                 large_rows=n_nodes).select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old")
         updated = _checkpointed(hopped)
         labels = updated.select("node", "label")
@@ -94,10 +97,12 @@ def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = _checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
-    hubs = _checkpointed(hot_keys(transitions, "a", hot_rows))
+    n_transitions = transitions.count()
+    hubs = _checkpointed(hot_keys(transitions, "a", hot_rows)) if n_transitions > hot_rows else None
     for _ in range(max_iterations):
         flow = (
-            skew_aware_join(transitions, ranks.select("node", "rank"), "a", "node", "inner", hot=hubs)
+            skew_aware_join(transitions, ranks.select("node", "rank"), "a", "node", "inner", hot=hubs,
+                            min_rows=hot_rows, large_rows=n_transitions)
             .groupBy(F.col("b").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )

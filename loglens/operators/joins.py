@@ -48,7 +48,8 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame
 
 def skew_aware_join(large: DataFrame, small: DataFrame, large_key: str, small_key: str,
                     how: str = "inner", hot: DataFrame | None = None,
-                    min_rows: int = HOT_KEY_ROWS, max_hot_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    min_rows: int = HOT_KEY_ROWS, max_hot_keys: int = BROADCAST_ROW_LIMIT,
+                    large_rows: int | None = None) -> DataFrame:
     """Join ``large`` to ``small`` on ``large_key == small_key`` when a few keys cover most of ``large``.
 
     ``small`` must hold at most one row per key (a per-node or per-label
@@ -58,13 +59,17 @@ def skew_aware_join(large: DataFrame, small: DataFrame, large_key: str, small_ke
     their ``small`` rows, so their rows are never shuffled to one task; the
     other keys join as usual.  The hot keys are counted first; beyond
     ``max_hot_keys`` the join is left to Spark's planning.  ``how`` is
-    ``inner`` or ``left``.
+    ``inner`` or ``left``.  When ``large_rows`` (the row count of ``large``,
+    if known) is at most ``min_rows``, no key can be hot and the search is
+    skipped.
     """
     small = small.withColumnRenamed(small_key, "_small_key")
 
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, left[large_key] == right["_small_key"], how).drop("_small_key")
 
+    if large_rows is not None and large_rows <= min_rows:
+        return joined(large, small)
     hot = hot_keys(large, large_key, min_rows) if hot is None else hot
     n_hot = hot.count()
     if n_hot == 0 or n_hot > max_hot_keys:
