@@ -30,3 +30,22 @@ def test_parsers_total(spark, lines):
         F.col("sourceport").isNull() | F.col("destport").isNull()).collect()
     for r in visits:
         assert r["sourceip"] != "" and r["time"] != ""
+
+
+KEYS = st.sampled_from(["hub", "k1", "k2", "k3", "k4", None])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(KEYS, st.integers(0, 9)), min_size=0, max_size=60),
+       st.sets(st.sampled_from(["hub", "k1", "k2", "zz"])), st.integers(0, 12), st.sampled_from(["inner", "left"]))
+def test_skew_aware_join_matches_join(spark, large_rows, small_keys, min_rows, how):
+    from collections import Counter
+
+    from loglens.operators.joins import skew_aware_join
+
+    large = spark.createDataFrame(large_rows, "a string, b int")
+    small = spark.createDataFrame([(k, i) for i, k in enumerate(sorted(small_keys))], "a string, label int")
+    want = Counter(map(tuple, large.join(small, "a", how).select("a", "b", "label").collect()))
+    got = Counter(map(tuple, skew_aware_join(large, small, "a", "a", how, min_rows=min_rows)
+                      .select("a", "b", "label").collect()))
+    assert got == want
