@@ -78,7 +78,24 @@ def windowed_destination_counts_stream(lines: DataFrame, watermark: str = "2 hou
     )
 
 
-def dedup_lines_stream(lines: DataFrame, retain: str | None = None) -> DataFrame:
+def collapse_copies(lines: DataFrame) -> DataFrame:
+    """Drop exact copies of (source_file, line_no) within each Arrow batch, before any shuffle.
+
+    A stateless map-side step: when one file line is re-landed very many
+    times, each batch forwards it once, so the stateful de-duplication that
+    follows never receives all copies of one key in one task.
+    """
+    schema = lines.select("source_file", "line_no", "value").schema
+
+    def per_batch(batches):
+        # Runs in the executors' Python workers, one Arrow batch at a time.
+        for batch in batches:
+            yield batch.drop_duplicates(subset=["source_file", "line_no"])
+
+    return lines.select("source_file", "line_no", "value").mapInPandas(per_batch, schema)
+
+
+def dedup_lines_stream(lines: DataFrame, retain: str | None = None, collapse: bool = True) -> DataFrame:
     """Each (source_file, line_no) once.
 
     By default every key seen is remembered, so copies are dropped whatever
@@ -86,9 +103,14 @@ def dedup_lines_stream(lines: DataFrame, retain: str | None = None) -> DataFrame
     lines).  With ``retain`` (for example ``"48 hours"``) a key is remembered
     only until the event-time watermark, taken from the hour in the file
     name, has passed it by that much, which bounds the state; copies that
-    re-land later than that are kept again.
+    re-land later than that are kept again.  With ``collapse`` (the default)
+    copies are first dropped within each input batch (see
+    :func:`collapse_copies`), a map-side step that costs little and keeps a
+    line landed millions of times from reaching one task whole.
     """
     key = ["source_file", "line_no"]
+    if collapse:
+        lines = collapse_copies(lines)
     if retain is None:
         return lines.dropDuplicates(key).select("source_file", "line_no", "value")
     timed = lines.withColumn("_file_hour", F.timestamp_millis(FW.file_hour_millis(F.col("source_file"))))
@@ -241,10 +263,10 @@ def start_windowed_destination_counts(lines: DataFrame, out: str, checkpoint: st
 
 
 def start_dedup_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                      retain: str | None = None) -> StreamingQuery:
+                      retain: str | None = None, collapse: bool = True) -> StreamingQuery:
     """Append each file line to Parquet at ``out`` once, dropping re-landed copies (see :func:`dedup_lines_stream`)."""
     writer = (
-        dedup_lines_stream(lines, retain).writeStream.format("parquet")
+        dedup_lines_stream(lines, retain, collapse).writeStream.format("parquet")
         .outputMode("append").option("checkpointLocation", checkpoint).option("path", out)
     )
     return _run(writer, available_now)

@@ -143,3 +143,13 @@ def test_dedup_stream_with_bounded_state(spark, scratch):
                         retain="48 hours").awaitTermination()
     rows = sorted((r["source_file"], r["line_no"]) for r in spark.read.parquet(out).collect())
     assert rows == [(f1, 1), (f1, 2), (f2, 1)]
+
+
+def test_dedup_stream_collapses_many_copies(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    # Made-up re-landing storm: one file line copied thousands of times across files.
+    _land(landing, "1.parquet", [("hot", 1, "x")] * 3000 + [("cold", 1, "y")])
+    _land(landing, "2.parquet", [("hot", 1, "x")] * 2000 + [("cold", 2, "z")])
+    J.start_dedup_lines(stream_landed_files(spark, landing), out, ck, available_now=True).awaitTermination()
+    rows = sorted((r["source_file"], r["line_no"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("cold", 1), ("cold", 2), ("hot", 1)]
