@@ -115,3 +115,18 @@ def test_quarantine_with_no_rejects_or_no_rows(spark, scratch):
     empty = os.path.join(scratch, "empty")
     jobs.quarantine_firewall_lines(clean.limit(0), empty)
     assert jobs.read_quarantine(spark, empty).count() == 0
+
+
+def test_access_text_conversion(spark, scratch):
+    from tests.test_fields import ACCESS_PREFIX
+
+    src = os.path.join(scratch, "web")
+    os.makedirs(src)
+    _write(os.path.join(src, "access.log"), "\n".join([
+        ACCESS_PREFIX + '"GET /a HTTP/1.1" 200 5', ACCESS_PREFIX + '"TRACE /a HTTP/1.1" 405 0', "",
+        ACCESS_PREFIX + '"POST /b?x=1 HTTP/1.1" 201 7']).encode("utf-8"))
+    out = os.path.join(scratch, "requests")
+    jobs.convert_access_log(spark, src, out)
+    rows = sorted((r["method"], r["url"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("GET", "/a"), ("POST", "/b?x=1")]
+    assert spark.read.parquet(out).columns == ["source_file", "line_no", "method", "url"]
