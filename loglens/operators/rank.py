@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.firewall import endpoint
 from ..session import checkpoint_root
 from .joins import skew_aware_join
 
@@ -132,7 +133,7 @@ def running_total(df: DataFrame, order: OrderSpec, value_col: str, total_col: st
 def endpoint_counts(records: DataFrame, direction: str) -> DataFrame:
     """Valid records per ``ip:port`` endpoint in one direction (``source`` or ``destination``)."""
     prefix = {"source": "source", "destination": "dest"}[direction]
-    key = F.concat_ws(":", F.col(f"{prefix}ip"), F.col(f"{prefix}port")).alias("ipandport")
+    key = endpoint(F.col(f"{prefix}ip"), F.col(f"{prefix}port")).alias("ipandport")
     return count_by(records, key)
 
 
