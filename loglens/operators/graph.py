@@ -9,7 +9,7 @@ the lineage so that a lost executor never replays earlier iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -20,56 +20,62 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_iterations: int = 100,
-                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    ``edges`` holds one row per link; links are undirected.  Returns
-    ``node`` and ``component``.  Each node starts with the smallest of itself
-    and its neighbours; every round spreads labels to neighbours (keeping the
-    minimum) and then lets each label jump to its own label's label, so long
-    chains settle in a logarithmic number of rounds.
+    ``edges`` holds one row per link; links are undirected, and a link whose
+    ends are equal only adds its node.  Links with a null end are ignored.
+    Returns ``node`` and ``component``.
 
-    Two joins meet very uneven keys: hubs with millions of neighbours, and the
-    label of a giant component shared by most nodes.  Keys with more than
-    ``hot_rows`` rows are joined by broadcasting their few partner rows (see
+    The graph is contracted until no link is left.  In each pass every node
+    picks the first of itself and its neighbours in a pseudo-random order that
+    changes from pass to pass, and every link is replaced by the link between
+    its ends' picks.  The number of links shrinks geometrically whatever the
+    shape of the graph, so long chains finish in a logarithmic number of
+    passes.  The picks are then followed from the last pass back to the first.
+
+    Keys with more than ``hot_rows`` rows (hubs, and the pick shared by a
+    giant component) are joined by broadcasting their few partner rows (see
     :func:`loglens.operators.joins.skew_aware_join`), so no task receives all
     rows of one hub or one component.
     """
     checkpoint_root(edges.sparkSession)
-    links = _checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
-    both = _checkpointed(
-        links.where(F.col("a") != F.col("b"))
-        .union(links.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .distinct()
-    )
-    n_links = both.count()
-    hubs = _checkpointed(hot_keys(both, "a", hot_rows)) if n_links > hot_rows else None
-    ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
-        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    labels = _checkpointed(
-        ends.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")))
-    n_nodes = labels.count()
-    for _ in range(max_iterations):
-        spread = (
-            skew_aware_join(both, labels, "a", "node", "inner", hot=hubs, min_rows=hot_rows, large_rows=n_links)
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("_spread"))
-        )
-        merged = _checkpointed(labels.join(spread, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_spread"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"),
-        ))
-        parents = merged.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        hopped = skew_aware_join(merged, parents, "label", "_parent", "left", min_rows=hot_rows,
-                                 large_rows=n_nodes).select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old")
-        updated = _checkpointed(hopped)
-        labels = updated.select("node", "label")
-        if updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    given = _checkpointed(
+        edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct())
+    links = given.where(F.col("a") != F.col("b"))
+    n_links = links.count()
+    passes: list[tuple[DataFrame, int]] = []
+    while n_links:
+        def place(column: str, turn: int = len(passes)) -> Column:
+            return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("place"), F.col(column).alias("node"))
+
+        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        picks = _checkpointed(
+            both.groupBy("a").agg(F.min(place("b")).alias("_first"))
+            .select(F.col("a").alias("node"), F.least("_first", place("a"))["node"].alias("pick")))
+        passes.append((picks, 2 * n_links))
+        for end in ("a", "b"):
+            links = skew_aware_join(links, picks, end, "node", "inner", min_rows=hot_rows, large_rows=n_links)
+            links = links.drop(end).withColumnRenamed("pick", end)
+        links = _checkpointed(
+            links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct())
+        n_links = links.count()
+
+    nodes = given.select(F.col("a").alias("node")).union(given.select(F.col("b").alias("node"))).distinct()
+    if not passes:
+        return nodes.select("node", F.col("node").alias("component"))
+    groups, _ = passes.pop()
+    while passes:
+        picks, n_picks = passes.pop()
+        later = groups.select(F.col("node").alias("_node"), F.col("pick").alias("_last"))
+        groups = skew_aware_join(picks, later, "pick", "_node", "left", min_rows=hot_rows, large_rows=n_picks)
+        groups = _checkpointed(groups.select("node", F.coalesce("_last", "pick").alias("pick")))
+    smallest = groups.groupBy(F.col("pick").alias("_pick")).agg(F.min("node").alias("component"))
+    labelled = skew_aware_join(groups, smallest, "pick", "_pick", "inner", min_rows=hot_rows)
+    return nodes.join(labelled.select("node", "component"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
@@ -79,7 +85,8 @@ def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping
     ``rank(b) = (1-d)/n + d * (sum_a rank(a) * w(a,b) / out(a) + dangling / n)``
     where ``dangling`` is the rank held by nodes without outgoing weight.
     Iterates until the L1 change is below ``tolerance``.  Returns ``node``
-    and ``rank``; ranks sum to 1.  Sources with more than ``hot_rows``
+    and ``rank``; ranks sum to 1.  Raises an error when ``max_iterations`` rounds do not
+    suffice.  Sources with more than ``hot_rows``
     out-links receive their rank by broadcast, not through one task.
     """
     spark = weighted_edges.sparkSession
@@ -121,5 +128,5 @@ def pagerank(weighted_edges: DataFrame, src: str, dst: str, weight: str, damping
         ranks = updated.drop("_prev")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank has not converged after {max_iterations} iterations; raise max_iterations")

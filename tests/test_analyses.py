@@ -44,6 +44,15 @@ def test_connected_components_brute_force(spark):
     assert got == _components(edges)
 
 
+def test_connected_components_follow_a_long_chain(spark):
+    # Numbered so that the smallest node sits at the far end of the chain.
+    chain = [0, *range(400, 0, -1)]
+    df = spark.createDataFrame([*zip(chain, chain[1:]), (900, None)], "src long, dst long")
+    rows = graph.connected_components(df, "src", "dst").collect()
+    assert {r["node"] for r in rows} == set(chain)
+    assert {r["component"] for r in rows} == {0}
+
+
 def _pagerank(edges, d=0.85):
     nodes = sorted({n for a, b, _ in edges for n in (a, b)})
     idx = {n: i for i, n in enumerate(nodes)}
