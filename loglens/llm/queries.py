@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, leaks, lines, mixing, quality, sharding, simhash
+from . import embeddings, language_model, leaks, lines, mixing, passages, quality, sharding, simhash
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -22,6 +22,20 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, tables, "documents"))
 
 
+def document_log_probability(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is under a language model of those outside one fold of seven."""
+    held_out = F.coalesce(quality.label_fold(7), F.lit(-1)) == 2
+    found = language_model.score_texts(_table(spark, tables, "documents"), learn=~held_out)
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how many words it has and how many an earlier document has too, and a digest of what is left."""
+    found = passages.drop_repeated_passages(_table(spark, tables, "documents"), length=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how many lines it has and how many are boilerplate, and a digest of what is left."""
     found = lines.drop_repeated_lines(_table(spark, tables, "documents"), min_documents=10)
