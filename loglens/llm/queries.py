@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, language_model, leaks, lines, mixing, passages, quality, sharding, simhash
+from . import embeddings, language_model, leaks, lines, mixing, passages, quality, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -22,6 +22,13 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, tables, "documents"))
 
 
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability of being toxic, learned outside one fold of three."""
+    held_out = F.coalesce(quality.label_fold(3), F.lit(-1)) == 1
+    found = toxicity.score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_log_probability(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is under a language model of those outside one fold of seven."""
     held_out = F.coalesce(quality.label_fold(7), F.lit(-1)) == 2
