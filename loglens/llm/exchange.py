@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 MOST_BATCH_BYTES = 192 << 20
 MOST_BUCKETS = 1 << 16
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 # Stands for the id of rows without one, which pandas could not keep as a whole number.
 NO_ID = 2**63 - 1
 
@@ -52,7 +52,7 @@ def _packed(texts: pa.Array) -> pa.Array:
 
 def pack_counts(counts: np.ndarray) -> bytes:
     """Whole numbers, compressed byte by byte of equal weight, since most of them are small."""
-    return zstandard.ZstdCompressor(1).compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+    return zstandard.ZstdCompressor(1).compress(counts.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpack_counts(packed: bytes) -> np.ndarray:
@@ -60,6 +60,15 @@ def unpack_counts(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Keys by the steps between them, which are short where the keys are in order."""
+    return pack_counts(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack_counts(packed).view(np.uint64), dtype=np.uint64)
+
+
 def unpacked(packed: pd.Series) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, packed)
 
@@ -105,8 +114,8 @@ def ask(docs: DataFrame, batches: int, keys_of: Callable[[pd.DataFrame], Keys])
         keys, values = keys[order], values[order]
         parts = [(b, slice(starts[b], starts[b + 1])) for b in range(buckets) if starts[b] < starts[b + 1]]
         return pd.DataFrame({"batch": rows["batch"].iloc[0], "bucket": [b for b, _ in parts],
-                             "keys": [keys[p].tobytes() for _, p in parts],
-                             "values": [values[p].astype(np.int64).tobytes() for _, p in parts]})
+                             "keys": [pack_keys(keys[p]) for _, p in parts],
+                             "values": [pack_counts(values[p]) for _, p in parts]})
 
     return docs.groupBy("batch").applyInPandas(questions, "batch long, bucket int, keys binary, values binary")
 
@@ -119,15 +128,15 @@ def answer(questions: DataFrame, combine: np.ufunc,
     values; its sum over all rows is that number for the whole corpus.
     """
     def answers(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-        values = np.frombuffer(b"".join(rows["values"]), np.int64)
+        parts = [unpack_keys(packed) for packed in rows["keys"]]
+        keys, ends = np.concatenate(parts), np.cumsum([len(part) for part in parts])
+        values = np.concatenate([unpack_counts(packed) for packed in rows["values"]])
         order = np.argsort(keys)
         ranked = keys[order]
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         totals = combine.reduceat(values[order], starts)
         found = np.empty(len(keys), np.int64)
         found[order] = np.repeat(totals, np.diff(np.append(starts, len(keys))))
-        ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
         return pd.DataFrame({"batch": rows["batch"], "bucket": rows["bucket"],
                              "found": [pack_counts(part) for part in np.split(found, ends[:-1])],
                              "tally": [tally(ranked[starts], totals)] + [0] * (len(rows) - 1)})

@@ -42,7 +42,7 @@ class Batch:
         ranked = every[order]
         new = np.append(True, ranked[1:] != ranked[:-1])
         self.keys = ranked[new]
-        self.key_of = np.empty(len(every), np.int64)
+        self.key_of = np.empty(len(every), np.int32)
         self.key_of[order] = np.cumsum(new) - 1
         learn = np.repeat(rows["learn"].to_numpy(bool), sizes)
         self.counts = np.bincount(self.key_of, np.tile(learn, 2), len(self.keys)).astype(np.int64)
