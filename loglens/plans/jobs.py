@@ -62,9 +62,9 @@ def read_visits(spark: SparkSession, path: str, format: str = "json") -> DataFra
 
 
 def firewall_log_conversion(spark: SparkSession, tables: str) -> DataFrame:
-    """Convert ``fw_lines`` to JSON visits in a new folder and read them back."""
+    """Convert ``fw_lines`` to JSON visits in a new folder, print ten of them, and read them back."""
     out = scratch_path(spark, "visits-json")
-    convert_firewall_lines(fw.firewall_lines(spark, tables), out, "json")
+    convert_firewall_lines(fw.firewall_lines(spark, tables), out, "json", show_preview=True)
     return read_visits(spark, out, "json")
 
 
@@ -252,15 +252,16 @@ def merge_url_counts(lines: DataFrame, url: str, table: str, properties: Mapping
     jdbc.merge_counts(counts, url, table, properties, key="url")
 
 
-def merge_endpoint_counts(lines: DataFrame, url: str, table: str, properties: Mapping[str, str],
-                          k: int = fw.REPORT_SIZE) -> None:
-    """Add this period's endpoint ranking to the endpoint report table.
+def merge_endpoint_counts(lines: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
+    """Add this period's record count of every endpoint to the endpoint report table.
 
-    The report table has no direction column, so an endpoint ranked in both
-    directions contributes the sum of its two counts.
+    The report table has no direction column, so an endpoint's records as a
+    source and as a destination are added up.
     """
-    report = fw.endpoint_report(P.firewall_valid(P.with_firewall_fields(lines)), k)
-    per_endpoint = report.groupBy("ipandport").agg(F.sum("count").alias("count"))
+    records = P.firewall_valid(P.with_firewall_fields(lines))
+    ends = F.array(FW.endpoint(F.col("sourceip"), F.col("sourceport")),
+                   FW.endpoint(F.col("destip"), F.col("destport")))
+    per_endpoint = records.select(F.explode(ends).alias("ipandport")).groupBy("ipandport").count()
     jdbc.merge_counts(per_endpoint, url, table, properties, key="ipandport")
 
 
