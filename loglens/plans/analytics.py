@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from ..functions import firewall as FW
 from ..operators import graph as G
 from ..operators import profiles as PR
 from ..operators import rank as R
-from ..operators import sketches as S
 from ..operators import timeseries as TS
 from . import access as web
 from . import firewall as fw
@@ -120,9 +121,17 @@ def endpoint_pagerank(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_top_urls(spark: SparkSession, tables: str, support: float = 0.01) -> DataFrame:
-    """Heavy-hitter URLs (at least ``support`` of valid requests) from bounded-memory summaries."""
-    urls = web.valid_requests(spark, tables).select("url")
-    return S.heavy_hitters(urls, "url", support).select(F.col("item").alias("url"), "count")
+    """Heavy-hitter URLs (at least ``support`` of valid requests) from bounded-memory summaries.
+
+    At most ``1 / support`` URLs can have that share; twice as many are asked of a
+    summary that tracks 100 times as many.
+    """
+    most = math.ceil(1 / support)
+    summary = web.valid_requests(spark, tables).agg(
+        F.expr(f"approx_top_k(url, {2 * most}, {100 * most})").alias("top"), F.count(F.lit(1)).alias("requests"))
+    found = summary.select("requests", F.explode("top").alias("hit"))
+    return found.select(F.col("hit.item").alias("url"), F.col("hit.count").alias("count"), "requests").where(
+        F.col("count") >= F.lit(support) * F.col("requests")).select("url", "count")
 
 
 def _source_profiles(spark: SparkSession, tables: str) -> DataFrame:

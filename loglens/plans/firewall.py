@@ -487,11 +487,15 @@ FROM ({FIREWALL_VALID_SQL}) GROUP BY 1
 
 
 def approx_distinct_sources_per_destination(spark: SparkSession, tables: str,
-                                            rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct source addresses per destination endpoint (HyperLogLog++)."""
+                                            lg_buckets: int = 14) -> DataFrame:
+    """Estimated distinct source addresses per destination endpoint.
+
+    The sketches hold a list of values while there are few, so an endpoint
+    with one source costs a few bytes; the largest have ``2 ** lg_buckets`` buckets.
+    """
     v = valid_records(spark, tables)
     return v.groupBy(FW.endpoint(F.col("destip"), F.col("destport")).alias("ipandport")).agg(
-        F.approx_count_distinct("sourceip", rsd).alias("sources"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("sourceip", lg_buckets)).alias("sources"))
 
 
 EXACT_SOURCES_PER_DESTINATION_SQL = f"""
@@ -504,10 +508,13 @@ def firewall_line_sample(spark: SparkSession, tables: str, fraction: float = 0.0
                          seed: int = 20240506) -> DataFrame:
     """A reproducible Bernoulli sample: each row is kept with probability ``fraction``.
 
-    Copies are sampled independently.  The same seed, input files and file
-    split settings give the same rows.
+    A row is kept when a hash of the seed and of its place in the stored table
+    is small enough, so the same seed and files give the same rows however
+    the files are split, and copies are sampled independently.
     """
-    return firewall_lines(spark, tables).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    uniform = F.shiftrightunsigned(place, 11) / F.lit(float(2**53))
+    return firewall_lines(spark, tables).where(uniform < fraction)
 
 
 # ---------------------------------------------------------------- quality
