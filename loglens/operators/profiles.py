@@ -71,7 +71,9 @@ def anomaly_scores(profiles: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     Each feature is turned into a robust z-score, (x - median) / (1.4826 *
     MAD), using approximate medians over all hosts; the score is the root mean
-    square of the z-scores.  Features on which all hosts agree are skipped.
+    square of the z-scores.  Where over half the hosts agree, so that the MAD
+    is 0, the standard deviation takes its place.  Features on which all hosts
+    agree are skipped.
     Returns the profile columns plus ``score``; larger is more unusual.
     """
     checkpoint_root(profiles.sparkSession)
@@ -81,9 +83,10 @@ def anomaly_scores(profiles: DataFrame, accuracy: int = 10000) -> DataFrame:
     med_row = logged.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in names]).first()
     dev = logged.select(*[F.abs(F.col(c) - F.lit(med_row[c] or 0.0)).alias(c) for c in names])
     mad_row = dev.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in names]).first()
+    spread_row = logged.agg(*[F.stddev_pop(c).alias(c) for c in names]).first()
     zs = []
     for c in names:
-        scale = 1.4826 * (mad_row[c] or 0.0)
+        scale = 1.4826 * (mad_row[c] or 0.0) or spread_row[c] or 0.0
         if scale > 0 and not math.isnan(scale):
             zs.append(((F.col(c) - F.lit(med_row[c])) / F.lit(scale)) ** 2)
     if zs:

@@ -56,7 +56,7 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: OrderSpec, k: int,
     cols = _order(order)
     threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if k > threshold:
-        salt = F.abs(F.xxhash64(*df.columns)) % F.lit(salt_buckets)
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))
         sub = Window.partitionBy(*by, "_salt").orderBy(*cols)
         df = (
             df.withColumn("_salt", salt)
@@ -111,7 +111,9 @@ def running_total(df: DataFrame, order: OrderSpec, value_col: str, total_col: st
     cols = _order(order)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    # Written once: planned twice, the ranges could differ between the totals and the running sums.
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_total"))
     offsets = totals.withColumn(
         "_offset",

@@ -150,9 +150,11 @@ def linear_trend(points: DataFrame, x: str, y: str) -> DataFrame:
 def seasonal_forecast(hourly: DataFrame, key: str, hour_ms: str, count: str) -> DataFrame:
     """Next-day hourly forecast per key: the mean count of each hour of day over the history.
 
-    Days without rows count as 0, so a key seen on one day of seven gets a
-    seventh of that day's counts.  The history is the whole days from the
-    first to the last day of the table; the forecast is for the day after.
+    Hours without rows count as 0, so a key seen on one day of seven gets a
+    seventh of that day's counts.  The history runs from the first to the last
+    hour of the table, and each hour of day is divided by how often it occurs
+    in it, so days that are only partly covered do not lower the forecast.  The
+    forecast is for the day after the last.
     Keys and hours of day that never had a row are omitted (forecast 0).
     The hourly counts are checkpointed once and read twice.
     """
@@ -167,10 +169,12 @@ def seasonal_forecast(hourly: DataFrame, key: str, hour_ms: str, count: str) ->
     days = last_day - first_day + 1
     next_day_ms = (last_day + 1) * day_ms
     hod = F.floor((F.col(hour_ms) % day_ms) / F.lit(3_600_000))
+    first_hour, last_hour = bounds["lo"] // 3_600_000, bounds["hi"] // 3_600_000
+    times = F.floor((F.lit(last_hour) - F.col("_hod")) / 24) - F.floor((F.lit(first_hour - 1) - F.col("_hod")) / 24)
     profile = hourly.groupBy(key, hod.alias("_hod")).agg(F.sum(count).alias("_total"))
     return profile.select(
         key,
         F.timestamp_millis(F.lit(next_day_ms) + F.col("_hod") * F.lit(3_600_000)).alias("hour_start"),
-        (F.col("_total") / F.lit(float(days))).alias("forecast"),
+        (F.col("_total") / times).alias("forecast"),
         F.lit(days).alias("history_days"),
     )

@@ -317,3 +317,16 @@ def test_graph_results_same_with_hot_key_paths(spark, small_tables):
     a = {r["node"]: r["rank"] for r in graph.pagerank(w, "sourceip", "destip", "count").collect()}
     b = {r["node"]: r["rank"] for r in graph.pagerank(w, "sourceip", "destip", "count", hot_rows=5).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_running_total_with_other_columns(spark):
+    rows = spark.range(50_000).select("id", F.lit(1).alias("one"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
+    got = rank.running_total(rows, ["id"], "one", "total", partitions=7)
+    assert got.where(F.col("total") != F.col("id") + 1).count() == 0
+
+
+def test_forecast_of_a_constant_rate(spark):
+    # From the middle of one day to the middle of another: five records in every hour.
+    hours = spark.range(30, 30 + 60).select(F.lit("a").alias("k"), (F.col("id") * 3_600_000).alias("ms"), F.lit(5).alias("n"))
+    rows = timeseries.seasonal_forecast(hours, "k", "ms", "n").collect()
+    assert len(rows) == 24 and {r["forecast"] for r in rows} == {5.0}
