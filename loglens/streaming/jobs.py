@@ -8,12 +8,16 @@ configured state store (RocksDB in :data:`loglens.session.RECOMMENDED_CONF`),
 which spills to local disk and snapshots to the checkpoint folder.
 
 Sinks are idempotent: file sinks commit each micro-batch once through their
-metadata log, and ``foreachBatch`` sinks write each micro-batch to its own
-``batch_id`` partition, replacing only that partition when a batch is replayed.
+metadata log, and ``foreachBatch`` sinks write each micro-batch to a partition
+that a replay of the same batch writes again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +41,12 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def visits_stream(lines: DataFrame) -> DataFrame:
-    """Typed visits with their file and line number, from a stream of firewall lines."""
+    """Typed visits with their file and line number, from a stream of firewall lines.
+
+    Raw text carries no line numbers, so ``line_no`` is null for text streams.
+    """
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     return P.to_visits(P.valid_firewall_records(lines)).select(
         "source_file", "line_no", *P.VISIT_SCHEMA.fieldNames())
 
@@ -83,16 +92,19 @@ def collapse_copies(lines: DataFrame) -> DataFrame:
 
     A stateless map-side step: when one file line is re-landed very many
     times, each batch forwards it once, so the stateful de-duplication that
-    follows never receives all copies of one key in one task.
+    follows never receives all copies of one key in one task.  Rows are picked
+    by their place, so the text of lines stays in Arrow's buffers.
     """
-    schema = lines.select("source_file", "line_no", "value").schema
+    rows = lines.select("source_file", "line_no", "value")
 
-    def per_batch(batches):
-        # Runs in the executors' Python workers, one Arrow batch at a time.
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_duplicates(subset=["source_file", "line_no"])
+            keys = pa.table({"source_file": batch.column(0), "line_no": batch.column(1),
+                             "row": np.arange(batch.num_rows)})
+            first = keys.group_by(["source_file", "line_no"]).aggregate([("row", "min")])
+            yield batch.take(pa.array(first["row_min"].to_numpy(), pa.int64()))
 
-    return lines.select("source_file", "line_no", "value").mapInPandas(per_batch, schema)
+    return rows.mapInArrow(per_batch, rows.schema)
 
 
 def dedup_lines_stream(lines: DataFrame, retain: str | None = None, collapse: bool = True) -> DataFrame:
@@ -107,8 +119,13 @@ def dedup_lines_stream(lines: DataFrame, retain: str | None = None, collapse: bo
     copies are first dropped within each input batch (see
     :func:`collapse_copies`), a map-side step that costs little and keeps a
     line landed millions of times from reaching one task whole.
+
+    Streams without line numbers (raw text) are refused: nothing tells a
+    copy of a line from an equal line elsewhere in the file.
     """
     key = ["source_file", "line_no"]
+    if "line_no" not in lines.columns:
+        raise ValueError("de-duplication needs the line_no column, which raw text streams do not have")
     if collapse:
         lines = collapse_copies(lines)
     if retain is None:
@@ -135,25 +152,44 @@ def start_visit_conversion(lines: DataFrame, out: str, checkpoint: str,
 
 
 def _publish_snapshot(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Write a micro-batch's full result to its own ``batch_id`` partition under ``out``.
+    """Write the result as of a micro-batch under ``out``, over the one from two batches before.
 
-    Only that partition is replaced when a batch is replayed; nothing else
-    under ``out`` is touched.  Readers take the newest partition.
+    The previous result stays, for readers and for a replay of this batch.
     """
     (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+        batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)}).coalesce(1)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(out)
+        .partitionBy("slot").parquet(out)
     )
 
 
-def latest_snapshot(spark, out: str, schema: T.StructType) -> DataFrame:
+def latest_snapshot(spark, out: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The newest result written by :func:`start_line_count`, :func:`start_top_urls` or
-    :func:`start_top_endpoints` (no rows when none was written)."""
-    snapshots = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])) \
-        .parquet(out)
+    :func:`start_top_endpoints` (no rows when none was written), or the newest from batches ``before`` one.
+
+    Its files are replaced two micro-batches later, so a reader beside a running stream should read it at once.
+    """
+    added = [T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())]
+    snapshots = spark.read.schema(T.StructType([*schema.fields, *added])).parquet(out)
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch_id") < before)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id", "slot")
+
+
+def _publish_ranking(changed: DataFrame, batch_id: int, out: str, keys: Sequence[str], k: int,
+                     top: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Publish the ``k`` largest counts, from the counts that a micro-batch ``changed`` and the previous ranking.
+
+    Counts only grow, so a key that is in neither cannot have entered the
+    ranking.  ``top(rows, n)`` gives the first n rows in the ranking's order.
+    """
+    rows = changed
+    if batch_id:
+        rows = rows.unionByName(latest_snapshot(changed.sparkSession, out, changed.schema, before=batch_id))
+    # A key has at most two rows, its old and its new count, so the first 2k rows hold the new ones of the first k keys.
+    newest = top(rows, 2 * k).groupBy(*keys).agg(F.max("count").alias("count"))
+    _publish_snapshot(top(newest, k), batch_id, out)
 
 
 LINE_COUNT_SCHEMA = T.StructType([T.StructField("line_count", T.LongType())])
@@ -167,7 +203,7 @@ TOP_ENDPOINTS_SCHEMA = T.StructType([
 
 def start_line_count(lines: DataFrame, out: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
-    """Keep the running line count under ``out`` (one snapshot row per micro-batch)."""
+    """Keep the running line count under ``out`` (one row, written by every micro-batch)."""
     counts = R.count_lines(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -182,14 +218,17 @@ def start_line_count(lines: DataFrame, out: str, checkpoint: str,
 
 def start_top_urls(lines: DataFrame, out: str, checkpoint: str, k: int = REPORT_SIZE,
                    available_now: bool = False) -> StreamingQuery:
-    """Keep the ``k`` most requested URLs under ``out``, one snapshot per micro-batch."""
+    """Keep the ``k`` most requested URLs under ``out``, brought up to date by every micro-batch."""
     counts = url_counts_stream(lines)
 
+    def top(rows: DataFrame, n: int) -> DataFrame:
+        return R.top_k(rows, [F.col("count").desc(), F.col("url").asc()], n)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish_snapshot(R.top_k(batch, [F.col("count").desc(), F.col("url").asc()], k), batch_id, out)
+        _publish_ranking(batch, batch_id, out, ["url"], k, top)
 
     writer = (
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
     return _run(writer, available_now)
@@ -197,16 +236,17 @@ def start_top_urls(lines: DataFrame, out: str, checkpoint: str, k: int = REPORT_
 
 def start_top_endpoints(lines: DataFrame, out: str, checkpoint: str, k: int = REPORT_SIZE,
                         available_now: bool = False) -> StreamingQuery:
-    """Keep the top ``k`` endpoints of each direction under ``out``, one snapshot per micro-batch."""
+    """Keep the top ``k`` endpoints of each direction under ``out``, brought up to date by every micro-batch."""
     counts = endpoint_counts_stream(lines)
 
+    def top(rows: DataFrame, n: int) -> DataFrame:
+        return R.top_k_per_group(rows, ["direction"], [F.col("count").desc(), F.col("ipandport").asc()], n)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        order = [F.col("count").desc(), F.col("ipandport").asc()]
-        top = R.top_k_per_group(batch, ["direction"], order, k).select("direction", "ipandport", "count")
-        _publish_snapshot(top, batch_id, out)
+        _publish_ranking(batch, batch_id, out, ["direction", "ipandport"], k, top)
 
     writer = (
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
     return _run(writer, available_now)

@@ -4,6 +4,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.sources import LINES_SCHEMA, stream_landed_files
@@ -153,3 +154,48 @@ def test_dedup_stream_collapses_many_copies(spark, scratch):
     J.start_dedup_lines(stream_landed_files(spark, landing), out, ck, available_now=True).awaitTermination()
     rows = sorted((r["source_file"], r["line_no"]) for r in spark.read.parquet(out).collect())
     assert rows == [("cold", 1), ("cold", 2), ("hot", 1)]
+
+
+def test_rankings_over_many_batches_equal_a_full_count(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    hits = {"/a": [5, 0, 0, 1], "/b": [4, 0, 3, 0], "/c": [1, 4, 0, 0], "/d": [0, 1, 1, 9], "/e": [3, 0, 0, 0]}
+    for n in range(4):
+        urls = [url for url, counts in hits.items() for _ in range(counts[n])]
+        _land(landing, f"{n}.parquet", [(f"w{n}", i, req(url)) for i, url in enumerate(urls)])
+        J.start_top_urls(stream_landed_files(spark, landing), out, ck, k=2, available_now=True).awaitTermination()
+        totals = sorted(((-sum(c[:n + 1]), url) for url, c in hits.items()))[:2]
+        got = [tuple(r) for r in J.latest_snapshot(spark, out, J.TOP_URLS_SCHEMA).collect()]
+        assert sorted(got) == sorted((url, -count) for count, url in totals)
+    assert len([d for d in os.listdir(out) if "=" in d]) == 2
+
+
+def test_replayed_batch_gives_the_same_ranking(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    for n, rows in enumerate([_fw_rows("a", 3), _fw_rows("b", 2, start=2), _fw_rows("c", 1, start=3)]):
+        _land(landing, f"{n}.parquet", rows)
+        J.start_top_endpoints(stream_landed_files(spark, landing), out, ck, k=2, available_now=True).awaitTermination()
+    want = [("destination", "198.51.100.7:443", 6), ("source", "10.0.0.5:40002", 2), ("source", "10.0.0.5:40003", 3)]
+
+    def latest():
+        return sorted(tuple(r) for r in J.latest_snapshot(spark, out, J.TOP_ENDPOINTS_SCHEMA).collect())
+
+    assert latest() == want
+    # As after a crash between writing the result and noting that the batch is done.
+    os.remove(os.path.join(ck, "commits", "2"))
+    os.remove(os.path.join(ck, "commits", ".2.crc"))
+    J.start_top_endpoints(stream_landed_files(spark, landing), out, ck, k=2, available_now=True).awaitTermination()
+    assert latest() == want
+
+
+def test_raw_text_converts_across_a_restart_but_cannot_be_deduplicated(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("text", "out", "ck"))
+    os.makedirs(landing)
+    for name in ("1.log", "2.log"):
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(BASE + "\n\n" + BASE + "\n")
+        lines = stream_landed_files(spark, landing, file_format="text")
+        J.start_visit_conversion(lines, out, ck, available_now=True).awaitTermination()
+    visits = spark.read.parquet(out)
+    assert visits.count() == 4 and visits.where("line_no is not null").count() == 0
+    with pytest.raises(ValueError, match="line_no"):
+        J.start_dedup_lines(lines, out, ck)
