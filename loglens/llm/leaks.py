@@ -16,6 +16,8 @@ from ..session import checkpoint_root
 GRAM = 12
 WORD = 8
 EDIT_SHARE = 0.05
+# From this share on, an item of 3 * GRAM - 1 bytes may be edited twice and then share no run with its leak.
+EDIT_SHARE_LIMIT = 2 / (3 * GRAM - 1)
 # Benchmark text that one pass over the documents looks for; more text takes more passes.
 PASS_BYTES = 16 << 20
 FILTER_BITS = 20
@@ -71,9 +73,11 @@ class LeakIndex:
     @classmethod
     def of(cls, rows: list[tuple[int, bytes]], edit_share: float) -> LeakIndex:
         """Index the items that are long enough for the q-gram lemma to say anything."""
+        if not 0 <= edit_share < EDIT_SHARE_LIMIT:
+            raise ValueError(f"edit_share must be from 0 to below {EDIT_SHARE_LIMIT:.4f}, not {edit_share}")
         kept = [(i, t) for i, t in ((i, folded(t)) for i, t in rows) if len(t) >= 2 * GRAM]
         sizes = np.array([len(t) for _, t in kept], np.int64)
-        budgets = np.minimum((sizes * edit_share).astype(np.int64), (sizes - GRAM) // (2 * GRAM))
+        budgets = (sizes * edit_share).astype(np.int64)
         needed = sizes - GRAM + 1 - GRAM * budgets  # q-grams that survive so many edits
         codes = np.concatenate([grams(t) for _, t in kept]) if kept else np.zeros(0, np.uint64)
         item_of = np.repeat(np.arange(len(kept)), sizes - GRAM + 1)
@@ -200,7 +204,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     be changed, put in or left out to find it as a stretch of the document,
     letter case (A-Z) and the kind and number of blanks aside.  Regions are
     found by counting shared runs of ``GRAM`` bytes on neighbouring diagonals,
-    and verified by banded alignment.
+    and verified by banded alignment.  An ``edit_share`` of ``EDIT_SHARE_LIMIT``
+    or more is refused, as a leak could then share no run with its item.
 
     Whole texts are searched.  Items shorter than two runs are too short to
     tell a leak and are left out, as are null items; null texts contain

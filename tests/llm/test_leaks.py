@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from loglens.llm.leaks import GRAM, LeakIndex, banded_edits, drop_leaking_documents, find_leaks, folded
+from loglens.llm.leaks import EDIT_SHARE_LIMIT, GRAM, LeakIndex, banded_edits, drop_leaking_documents, find_leaks, folded
 
 from .conftest import sentence
 
@@ -35,7 +36,27 @@ def test_search_agrees_with_the_full_table():
         text = f"{sentence(rnd, 20)} {edited(rnd, items[item], n % 9)} {sentence(rnd, 20)}"
         want = fewest_edits(folded(items[item].encode()).tolist(), folded(text.encode()).tolist())
         found = dict(index.leaks(text.encode()))
-        assert found == ({item: want} if want <= index.budgets[item] else {})
+        assert found == ({item: want} if want <= int(len(folded(items[item].encode())) * 0.05) else {})
+
+
+def test_items_with_all_the_edits_allowed():
+    rnd = random.Random(4)
+    for size in (24, 40, 81, 119, 394):
+        item = "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+        index = LeakIndex.of([(1, item.encode())], 0.05)
+        for edits, found in ((int(size * 0.05), True), (int(size * 0.05) + 1, False)):
+            letters = list(item)
+            for n in range(edits):
+                letters[(2 * n + 1) * size // (2 * edits)] = "#"
+            text = f"{sentence(rnd, 20)} {''.join(letters)} {sentence(rnd, 20)}"
+            assert list(index.leaks(text.encode())) == ([(1, edits)] if found else [])
+
+
+def test_edit_shares_that_runs_cannot_find_are_refused():
+    for size in range(2 * GRAM, 2000):
+        assert size - GRAM + 1 - GRAM * int(size * (EDIT_SHARE_LIMIT - 1e-9)) >= 1
+    with pytest.raises(ValueError):
+        LeakIndex.of([(1, b"x" * 35)], EDIT_SHARE_LIMIT)
 
 
 def test_alignment_at_the_ends_of_a_text():
