@@ -114,15 +114,17 @@ class LeakIndex:
         pieces = np.add.reduceat(known, np.arange(0, len(known), self.span), dtype=np.int32)
         if (pieces + np.append(pieces[1:], 0)).max() < self.least:
             return
-        # Stretches with enough known q-grams, then the exact places of those q-grams in the items.
+        # Stretches with enough known q-grams, then the exact places in the items of all q-grams that an item
+        # reaching into such a stretch can have: its other parts may be edited more.
         sums = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
         tops = np.minimum(np.arange(len(codes)) + self.span, len(codes))
         dense = np.flatnonzero(sums[tops] - sums[:-1] >= self.least)
         if not len(dense):
             return
         cover = np.zeros(len(codes) + 1, np.int32)
-        np.add.at(cover, dense, 1)
-        np.add.at(cover, tops[dense], -1)
+        reach = self.longest + int(self.budgets.max())
+        np.add.at(cover, np.maximum(dense - reach, 0), 1)
+        np.add.at(cover, np.minimum(tops[dense] + reach, len(codes)), -1)
         places = np.flatnonzero(known & (np.cumsum(cover[:-1]) > 0))
         low, high = np.searchsorted(self.codes, codes[places], "left"), np.searchsorted(self.codes, codes[places], "right")
         counts = high - low

@@ -52,6 +52,17 @@ def test_items_with_all_the_edits_allowed():
             assert list(index.leaks(text.encode())) == ([(1, edits)] if found else [])
 
 
+def test_edits_packed_into_one_part_of_an_item():
+    rnd = random.Random(6)
+    short, item = ("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for size in (81, 394))
+    index = LeakIndex.of([(1, short.encode()), (2, item.encode())], 0.05)
+    for first in (GRAM, len(item) - 19 * (GRAM + 1)):
+        letters = list(item)
+        letters[first:first + 19 * (GRAM + 1):GRAM + 1] = "#" * 19
+        text = f"{sentence(rnd, 20)} {''.join(letters)} {sentence(rnd, 20)}"
+        assert list(index.leaks(text.encode())) == [(2, 19)]
+
+
 def test_edit_shares_that_runs_cannot_find_are_refused():
     for size in range(2 * GRAM, 2000):
         assert size - GRAM + 1 - GRAM * int(size * (EDIT_SHARE_LIMIT - 1e-9)) >= 1
