@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -177,18 +178,19 @@ def banded_edits(item: np.ndarray, body: np.ndarray, low: int, high: int, budget
     return int(costs.min())
 
 
-def leak_indexes(benchmark: DataFrame, edit_share: float, pass_bytes: int) -> list[LeakIndex]:
-    """An index for each part of ``benchmark``, dealt so that a part has about ``pass_bytes`` of text."""
+def benchmark_parts(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """The items of ``benchmark``, dealt so that a part has about ``pass_bytes`` of text."""
     texts = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // pass_bytes + 1
-    part = F.pmod(F.xxhash64("text"), F.lit(parts))
-    return [LeakIndex.of([(r[0], r[1].encode()) for r in texts.where(part == n).collect()], edit_share)
-            for n in range(parts)]
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [texts.where(part == n) for n in range(parts)]
 
 
-def leaks_in(text: Column, index: LeakIndex) -> Column:
-    """The items of ``index`` that ``text`` contains, each with its number of edits."""
+def leaks_in(text: Column, items: DataFrame, edit_share: float) -> Column:
+    """The ``items`` (``item_id``, ``text``) that ``text`` contains, each with its number of edits."""
+    index = LeakIndex.of([(r[0], r[1].encode()) for r in items.collect()], edit_share)
+
     @F.arrow_udf(LEAK)
     def search(texts: pa.Array) -> pa.Array:
         found = [[{"item_id": i, "edits": e} for i, e in index.leaks(t.as_py())] for t in texts.cast(pa.binary())]
@@ -197,6 +199,12 @@ def leaks_in(text: Column, index: LeakIndex) -> Column:
     return search(F.coalesce(text, F.lit("")))
 
 
+def _written(result: DataFrame) -> DataFrame:
+    """``result`` from the checkpoint folder, where it no longer needs the index it was found with."""
+    checkpoint_root(result.sparkSession)
+    return result.checkpoint()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
                pass_bytes: int = PASS_BYTES) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every benchmark item that a document contains.
@@ -213,23 +221,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     tell a leak and are left out, as are null items; null texts contain
     nothing; repeated documents and items with several ids each give their
     rows.  The benchmark is sent to all tasks in parts of bounded size, with
-    one pass over the documents for each part.
+    one pass over the documents for each part.  Only one part is in memory at a
+    time: the results of all passes but the last are written to the checkpoint
+    folder.
     """
-    found = None
-    for index in leak_indexes(benchmark, edit_share, pass_bytes):
-        part = docs.select("doc_id", F.explode(leaks_in(F.col("text"), index)).alias("leak"))
-        part = part.select("doc_id", "leak.item_id", "leak.edits")
-        found = part if found is None else found.unionByName(part)
-    return found
+    def search(items: DataFrame) -> DataFrame:
+        found = docs.select("doc_id", F.explode(leaks_in(F.col("text"), items, edit_share)).alias("leak"))
+        return found.select("doc_id", "leak.item_id", "leak.edits")
+
+    *earlier, last = benchmark_parts(benchmark, pass_bytes)
+    found = [_written(search(items)) for items in earlier]
+    return reduce(DataFrame.unionByName, [*found, search(last)])
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
                            pass_bytes: int = PASS_BYTES) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item (see :func:`find_leaks`), with all their columns.
 
-    No text is shuffled.
+    No text is shuffled.  If the benchmark takes several passes, each but the
+    last writes the rows it keeps to the checkpoint folder.
     """
-    checkpoint_root(docs.sparkSession)
-    for index in leak_indexes(benchmark, edit_share, pass_bytes):
-        docs = docs.where(F.size(leaks_in(F.col("text"), index)) == 0)
-    return docs
+    def search(docs: DataFrame, items: DataFrame) -> DataFrame:
+        return docs.where(F.size(leaks_in(F.col("text"), items, edit_share)) == 0)
+
+    *earlier, last = benchmark_parts(benchmark, pass_bytes)
+    for items in earlier:
+        docs = _written(search(docs, items))
+    return search(docs, last)

@@ -1,4 +1,6 @@
+import gc
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -88,3 +90,23 @@ def test_documents(spark, odd_docs, no_docs):
     assert kept.count() == odd_docs.count() - 2
     assert find_leaks(no_docs, benchmark).count() == 0
     assert find_leaks(odd_docs, benchmark.limit(0)).count() == 0
+
+
+def test_one_part_of_the_benchmark_is_in_memory_at_a_time(spark, odd_docs, monkeypatch):
+    docs = odd_docs.limit(20)
+    texts = [r["text"] for r in docs.collect()]
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(texts[:10])], "item_id long, text string")
+    build, built, held = LeakIndex.of, [], []
+
+    def watched(rows, edit_share):
+        gc.collect()
+        held.append(sum(index() is not None for index in built))
+        index = build(rows, edit_share)
+        built.append(weakref.ref(index))
+        return index
+
+    monkeypatch.setattr(LeakIndex, "of", watched)
+    size = sum(len(t) for t in texts[:10]) // 3
+    assert find_leaks(docs, benchmark, pass_bytes=size).count() == 10
+    assert drop_leaking_documents(docs, benchmark, pass_bytes=size).count() == 10
+    assert len(held) >= 6 and not any(held)
