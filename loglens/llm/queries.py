@@ -7,10 +7,13 @@ Each takes ``(spark, tables)``, where ``tables`` is a folder with
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, language_model, leaks, lines, mixing, passages, quality, sharding, simhash, toxicity
+from . import (alignment, embeddings, language_model, leaks, lines, mixing, neighbours, passages, quality, sharding,
+               simhash, toxicity)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -74,3 +77,20 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Each vector's number of near-duplicates and the group it belongs to."""
     return embeddings.similar_vectors(_table(spark, tables, "embeddings"), cosine=0.9)
+
+
+def token_alignment(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover each document, and how usual their links are.
+
+    ``tokenizers`` is the folder of their files, by default that in the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                   os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest_vectors(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
