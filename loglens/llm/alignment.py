@@ -14,9 +14,12 @@ pairs together.
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,9 +33,9 @@ from tokenizers import Tokenizer
 from ..session import checkpoint_root
 from .exchange import pack_counts, pack_keys, unpack_counts, unpack_keys
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 RANGE_BYTES = 64 << 20  # text for which one more range of pairs is opened
-MOST_PARTS = 400_000    # distinct parts a task remembers
+ENCODED_AT_ONCE = 20_000  # parts
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 # Spreads pairs evenly over 64 bits; the second number turns it back.
@@ -50,25 +53,37 @@ def byte_characters() -> dict[int, int]:
     return {0x100 + k: b for k, b in enumerate(b for b in range(0x100) if b not in shown)}
 
 
-def byte_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
+def byte_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where tokens end, from their spans; those that end inside a character, by the bytes they decode to.
 
-    A span tells a token's end only if it goes beyond the tokens before it and
-    the next token starts behind it: tokens that share a character all span it.
+    A span tells its token's end only if it is not empty and the next one starts
+    behind it: tokens that share a character all span it, or only the last does.
     """
-    ends, at = [], 0
-    for k, ((_, end), size) in enumerate(zip(spans, sizes)):
-        whole = end > at and (k + 1 == len(spans) or spans[k + 1][0] >= end)
-        at = end if whole else at + size
-        ends.append(at)
-    return ends
+    whole = (ends > starts) & np.append(starts[1:] >= ends[:-1], True)
+    spelled = np.cumsum(sizes)
+    last = np.maximum.accumulate(np.where(whole, np.arange(len(ends)), -1))
+    return spelled + np.where(last >= 0, (ends - spelled)[last], 0)
 
 
-class Aligner:
-    """Aligned parts of texts, each with its groups as text and its links as pairs of token ids.
+def _numbers(values: Iterable[int]) -> np.ndarray:
+    return np.fromiter(values, np.int64)
 
-    A part whose tokens do not spell it exactly has no groups.
-    """
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+class Parts(NamedTuple):
+    """Aligned parts of texts: the groups of each as text ('' if its tokens do not spell it), counts, and links."""
+
+    groups: list[str]
+    counts: np.ndarray  # n_a, n_b, n_groups, n_links
+    links: np.ndarray   # pairs of token ids, part by part
+
+
+class Aligner:
+    """Both tokenizers, and the bytes behind their tokens."""
 
     def __init__(self, byte_tokenizer: str, piece_tokenizer: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -76,58 +91,75 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_tokenizer)
         vocabulary = self.a.get_vocab(with_added_tokens=False)
-        self.a_bytes = {number: token.translate(byte_characters()).encode("latin-1") for token, number in vocabulary.items()}
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            self.a_bytes[number] = token.translate(byte_characters()).encode("latin-1")
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
                         for k, piece in enumerate(pieces)]
         self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.groups: list[bytes] = []
-        self.counts: list[tuple[int, int, int, int]] = []
-        self.links: list[list[int]] = []
+        # Ids as text, each with what may follow it: another of its side, the other side, a group or a part.
+        self.written = [f"{k}{after}" for k in range(max(len(self.a_bytes), len(pieces))) for after in ",|;\n"]
 
-    def parts(self, text: str) -> list[str]:
+    def split(self, text: str) -> list[str]:
         return BETWEEN_WORDS.split(text) if self.by_word else [text]
 
-    def learn(self, parts: set[str]) -> None:
-        """Encode and align the parts that are not known yet."""
-        new = [part for part in parts if part not in self.number]
-        for start in range(0, len(new), 4096):
-            some = new[start:start + 4096]
-            a = self.a.encode_batch([" " + part for part in some], add_special_tokens=False)
-            b = self.b.encode(some, return_type="proto", num_threads=1)
-            for part, left, right in zip(some, a, b):
-                self.number[part] = len(self.number)
-                groups, counts, links = self.align(part, left, right.pieces)
-                self.groups.append(groups)
-                self.counts.append(counts)
-                self.links.append(links)
-
-    def align(self, part: str, a, pieces) -> tuple[bytes, tuple[int, int, int, int], list[int]]:
-        whole = (" " + part).encode()
-        a_ids, b_ids = a.ids, [piece.id for piece in pieces]
-        a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-            return b"", (0, 0, 0, 0), []
-        a_spans = a.offsets
-        if len(whole) > len(part) + 1:
-            place = np.cumsum([0] + [len(c.encode()) for c in " " + part]).tolist()
-            a_spans = [(place[start], place[end]) for start, end in a_spans]
-        a_ends = byte_ends(a_spans, [len(t) for t in a_parts])
+    def _encoded(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For both tokenizers: tokens of each part, ids, and the starts and ends of spans (characters, bytes)."""
+        both = [], []
+        for start in range(0, len(parts), ENCODED_AT_ONCE):
+            some = parts[start:start + ENCODED_AT_ONCE]
+            found = self.a.encode_batch([" " + part for part in some], add_special_tokens=False)
+            spans = _numbers(chain.from_iterable(chain.from_iterable(e.offsets for e in found))).reshape(-1, 2)
+            both[0].append((_numbers(map(len, found)), _numbers(chain.from_iterable(e.ids for e in found)), *spans.T))
+            found = [proto.pieces for proto in self.b.encode(some, return_type="proto", num_threads=1)]
+            rows = _numbers(chain.from_iterable((p.id, p.begin, p.end) for pieces in found for p in pieces)).reshape(-1, 3)
+            both[1].append((_numbers(map(len, found)), *rows.T))
+        return tuple([np.concatenate(column) for column in zip(*side)] for side in both)
+
+    def align(self, parts: list[str]) -> Parts:
+        """Align all ``parts``, laid end to end, each with a space before it."""
+        wholes = [(" " + part).encode() for part in parts]
+        sizes = _numbers(map(len, wholes))
+        first = np.cumsum(sizes) - sizes
+        (a_tokens, a, a_starts, a_ends), (b_tokens, b, b_starts, b_ends) = self._encoded(parts)
+        a_part, b_part = np.repeat(np.arange(len(parts)), a_tokens), np.repeat(np.arange(len(parts)), b_tokens)
+        characters = np.append(np.flatnonzero(np.frombuffer(b"".join(wholes), np.uint8) & 0xC0 != 0x80), sizes.sum())
+        letters = _numbers(map(len, parts)) + 1
+        before = (np.cumsum(letters) - letters)[a_part]
+        a_starts, a_ends = characters[before + a_starts], characters[before + a_ends]
         # Spans of pieces leave out the space that the tokenizer puts before the text.
-        b_ends = byte_ends([(piece.begin + 1, piece.end + 1) for piece in pieces], [len(t) for t in b_parts])
-        cuts = sorted(set(a_ends).intersection(b_ends))
-        groups, links, i, j = [], [], 0, 0
-        for cut in cuts:
-            i_end, j_end = a_ends.index(cut, i) + 1, b_ends.index(cut, j) + 1
-            left, right = a_ids[i:i_end], b_ids[j:j_end]
-            groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            links += [x << 32 | y for x in left for y in right]
-            i, j = i_end, j_end
-        return ";".join(groups).encode(), (len(a_ids), len(b_ids), len(groups), len(links)), links
+        b_starts = b_starts + first[b_part] + np.append(False, b_part[1:] == b_part[:-1])[:len(b)]
+        b_ends = b_ends + first[b_part] + 1
+
+        exact, sides = np.ones(len(parts), bool), []
+        for ids, part, tokens, spelled in ((a, a_part, a_tokens, self.a_bytes), (b, b_part, b_tokens, self.b_bytes)):
+            spelled = [spelled[k] for k in ids.tolist()]
+            size = _numbers(map(len, spelled))
+            ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(tokens))].tolist()
+            text = b"".join(spelled)
+            exact &= np.fromiter((text[s:e] == whole for s, e, whole in zip(ends, ends[1:], wholes)), bool, len(parts))
+            sides.append(size)
+        a_at, b_at = byte_ends(a_starts, a_ends, sides[0]), byte_ends(b_starts, b_ends, sides[1])
+        keep = exact[a_part]
+        a, a_part, a_at = a[keep], a_part[keep], a_at[keep]
+        keep = exact[b_part]
+        b, b_part, b_at = b[keep], b_part[keep], b_at[keep]
+
+        a_cut, b_cut = np.isin(a_at, b_at, assume_unique=True), np.isin(b_at, a_at, assume_unique=True)
+        a_group, b_group = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
+        in_b = np.bincount(b_group, minlength=int(a_cut.sum()))
+        links = in_b[a_group]
+        other = np.arange(links.sum()) + np.repeat((np.cumsum(in_b) - in_b)[a_group] - (np.cumsum(links) - links), links)
+        counts = [np.bincount(part, weight, len(parts)).astype(np.int64) for part, weight in
+                  ((a_part, None), (b_part, None), (a_part, a_cut), (a_part, links))]
+        part_ends = b_cut & np.append(b_part[1:] != b_part[:-1], True)[:len(b)]
+        codes = np.concatenate([4 * a + a_cut, 4 * b + 2 * b_cut + part_ends])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        groups = "".join([self.written[k] for k in codes[order].tolist()]).split("\n")
+        spelled = iter(groups)
+        return Parts([next(spelled) if good else "" for good in exact.tolist()], np.stack(counts, 1),
+                     np.repeat(a, links) << 32 | b[other])
 
 
 @functools.lru_cache(maxsize=1)
@@ -136,51 +168,42 @@ def _aligner(byte_tokenizer: str, piece_tokenizer: bytes) -> Aligner:
     return Aligner(byte_tokenizer, piece_tokenizer)
 
 
-def _packed_text(lines: list[bytes]) -> bytes:
-    return zstandard.ZstdCompressor(3).compress(b"\n".join(lines))
-
-
-def _places(ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all items of ``rows`` in a flat list whose rows end at ``ends``, and how many items each row has."""
-    sizes = np.diff(ends, prepend=0)[rows]
-    before = np.cumsum(sizes) - sizes
-    return np.arange(sizes.sum()) + np.repeat(ends[rows] - sizes - before, sizes), sizes
-
-
 def _chunk(aligner: Aligner, ids: list, texts: list[str | None], ranges: int) -> dict:
     """A chunk of documents as a row of ``CHUNK``: lists of aligned parts, and its question about each pair of tokens."""
-    split = [aligner.parts(text) if text else [] for text in texts]
-    distinct = set().union(*split)
-    if len(aligner.number) + len(distinct) > MOST_PARTS:
-        aligner.forget()
-    aligner.learn(distinct)
-    numbers = [[aligner.number[part] for part in parts] for parts in split]
-    # A text with a part that its tokens do not spell has no tokens.
-    numbers = [parts if all(aligner.groups[k] for k in parts) else [] for parts in numbers]
-    lengths = np.array([len(parts) for parts in numbers], np.int64)
-    used, parts = np.unique(np.fromiter((k for row in numbers for k in row), np.int64, lengths.sum()), return_inverse=True)
+    split = [aligner.split(text) if text else [] for text in texts]
+    number = {part: k for k, part in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    aligned = aligner.align(list(number))
+    lengths = _numbers(map(len, split))
+    parts = _numbers(map(number.__getitem__, chain.from_iterable(split)))
     doc = np.repeat(np.arange(len(ids)), lengths)
-    counts = np.array([aligner.counts[k] for k in used], np.int64).reshape(-1, 4)[parts]
-    counts = [np.bincount(doc, column, len(ids)).astype(np.int64) for column in counts.T]
-
-    links = [aligner.links[k] for k in used]
-    link_ends = np.cumsum([len(pairs) for pairs in links], dtype=np.int64)
-    flat = np.fromiter((pair for pairs in links for pair in pairs), np.uint64, sum(map(len, links)))
-    pairs, link = np.unique(flat * SPREAD, return_inverse=True)
+    # A text with a part that its tokens do not spell has no tokens.
+    lost = np.isin(np.arange(len(ids)), doc[aligned.counts[parts, 0] == 0])
+    parts, doc, lengths = parts[~lost[doc]], doc[~lost[doc]], np.where(lost, 0, lengths)
+    counts = [np.bincount(doc, column, len(ids)).astype(np.int64) for column in aligned.counts[parts].T]
+
+    pairs = aligned.links.astype(np.uint64) * SPREAD
+    order = np.argsort(pairs)
+    new = np.append(True, np.diff(pairs[order]) > 0)[:len(pairs)]
+    link = np.empty(len(pairs), np.int64)
+    link[order] = np.cumsum(new) - 1
+    pairs = pairs[order[new]]
     # A document counts once for a pair, however often it links it.
-    width = max(len(used), 1)
-    once = np.unique(doc * width + parts)
-    places, sizes = _places(link_ends, once % width)
-    width, linked = max(len(pairs), 1), np.repeat(once // width, sizes)
-    documents = np.bincount(np.unique(linked * width + link[places]) % width, minlength=len(pairs))
-
-    found, starts = np.unique((pairs >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+    once = _distinct(doc * len(number) + parts)
+    sizes = aligned.counts[:, 3]
+    starts, sizes = (np.cumsum(sizes) - sizes)[once % max(len(number), 1)], sizes[once % max(len(number), 1)]
+    places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    linked = np.repeat(once // max(len(number), 1), sizes) * len(pairs) + link[places]
+    documents = np.bincount(_distinct(linked) % max(len(pairs), 1), minlength=len(pairs))
+
+    place = (pairs >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
+    packed = zstandard.ZstdCompressor(3).compress("\n".join(aligned.groups).encode())
     return {
         "doc_id": ids, "counts": pack_counts(np.concatenate(counts)), "parts": pack_counts(parts),
-        "lengths": pack_counts(lengths), "groups": _packed_text([aligner.groups[k] for k in used]),
-        "links": pack_counts(link), "link_ends": pack_counts(link_ends),
-        "questions": [{"range": int(r), "pairs": pack_keys(keys), "documents": pack_counts(seen)} for r, keys, seen in
-                      zip(found, np.split(pairs, starts[1:]), np.split(documents, starts[1:]))],
+        "lengths": pack_counts(lengths), "groups": packed, "links": pack_counts(link),
+        "link_ends": pack_counts(np.cumsum(aligned.counts[:, 3])),
+        "questions": [{"range": int(place[start]), "pairs": pack_keys(keys), "documents": pack_counts(seen)}
+                      for start, keys, seen in zip(starts, np.split(pairs, starts[1:]), np.split(documents, starts[1:]))],
     }
 
 
@@ -230,21 +253,23 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chu
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_model, b_model)
         ids, texts, size = [], [], 0
-
         schema = pa.schema([
             ("doc_id", pa.list_(pa.int64())), *[(name, pa.binary()) for name in
                                                 ("counts", "parts", "lengths", "groups", "links", "link_ends")],
             ("questions", pa.list_(pa.struct([("range", pa.int32()), ("pairs", pa.binary()), ("documents", pa.binary())])))])
 
         def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([_chunk(aligner, ids, texts, ranges)], schema)
+            gc.disable()  # millions of small tuples, none of them in a cycle
+            try:
+                return pa.RecordBatch.from_pylist([_chunk(aligner, ids, texts, ranges)], schema)
+            finally:
+                gc.enable()
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
                 ids.append(doc_id)
-                texts.append(text)
-                size += len(text or "")
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
                 if size >= chunk_bytes:
                     yield row()
                     ids, texts, size = [], [], 0

@@ -2,6 +2,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -68,6 +69,8 @@ def test_every_row_is_kept(spark, odd_docs, no_docs):
 
 def test_ends_inside_a_character_come_from_bytes():
     # A space and the first byte of a character of three, its second and third byte, one letter.
-    assert byte_ends([(0, 4), (1, 4), (1, 4), (4, 5)], [2, 1, 1, 1]) == [2, 3, 4, 5]
+    spans = np.array([(0, 4), (1, 4), (1, 4), (4, 5)])
+    assert byte_ends(*spans.T, np.array([2, 1, 1, 1])).tolist() == [2, 3, 4, 5]
     # Byte pieces of which only the last spans the character.
-    assert byte_ends([(1, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1]) == [1, 2, 3, 4]
+    spans = np.array([(0, 1), (1, 1), (1, 1), (1, 4)])
+    assert byte_ends(*spans.T, np.array([1, 1, 1, 1])).tolist() == [1, 2, 3, 4]
