@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +34,11 @@ from tokenizers import Tokenizer
 from ..session import checkpoint_root
 from .exchange import pack_counts, pack_keys, unpack_counts, unpack_keys
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 24 << 20
 RANGE_BYTES = 64 << 20  # text for which one more range of pairs is opened
-ENCODED_AT_ONCE = 20_000  # parts
+ALIGNED_AT_ONCE = 20_000     # parts
+COUNTED_AT_ONCE = 256        # documents
+PIECE_FIELDS = attrgetter("id"), attrgetter("begin"), attrgetter("end")
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 # Spreads pairs evenly over 64 bits; the second number turns it back.
@@ -104,20 +107,22 @@ class Aligner:
     def split(self, text: str) -> list[str]:
         return BETWEEN_WORDS.split(text) if self.by_word else [text]
 
-    def _encoded(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def _encoded(self, parts: list[str]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
         """For both tokenizers: tokens of each part, ids, and the starts and ends of spans (characters, bytes)."""
-        both = [], []
-        for start in range(0, len(parts), ENCODED_AT_ONCE):
-            some = parts[start:start + ENCODED_AT_ONCE]
-            found = self.a.encode_batch([" " + part for part in some], add_special_tokens=False)
-            spans = _numbers(chain.from_iterable(chain.from_iterable(e.offsets for e in found))).reshape(-1, 2)
-            both[0].append((_numbers(map(len, found)), _numbers(chain.from_iterable(e.ids for e in found)), *spans.T))
-            found = [proto.pieces for proto in self.b.encode(some, return_type="proto", num_threads=1)]
-            rows = _numbers(chain.from_iterable((p.id, p.begin, p.end) for pieces in found for p in pieces)).reshape(-1, 3)
-            both[1].append((_numbers(map(len, found)), *rows.T))
-        return tuple([np.concatenate(column) for column in zip(*side)] for side in both)
+        found = self.a.encode_batch([" " + part for part in parts], add_special_tokens=False)
+        spans = _numbers(chain.from_iterable(chain.from_iterable(e.offsets for e in found))).reshape(-1, 2)
+        left = _numbers(map(len, found)), _numbers(chain.from_iterable(e.ids for e in found)), *spans.T
+        found = [proto.pieces for proto in self.b.encode(parts, return_type="proto", num_threads=1)]
+        pieces = list(chain.from_iterable(found))
+        return left, (_numbers(map(len, found)), *[_numbers(map(get, pieces)) for get in PIECE_FIELDS])
 
     def align(self, parts: list[str]) -> Parts:
+        """Align ``parts``, some at a time."""
+        found = [self._align(parts[k:k + ALIGNED_AT_ONCE]) for k in range(0, max(len(parts), 1), ALIGNED_AT_ONCE)]
+        return Parts(list(chain.from_iterable(some.groups for some in found)),
+                     np.concatenate([some.counts for some in found]), np.concatenate([some.links for some in found]))
+
+    def _align(self, parts: list[str]) -> Parts:
         """Align all ``parts``, laid end to end, each with a space before it."""
         wholes = [(" " + part).encode() for part in parts]
         sizes = _numbers(map(len, wholes))
@@ -168,18 +173,26 @@ def _aligner(byte_tokenizer: str, piece_tokenizer: bytes) -> Aligner:
     return Aligner(byte_tokenizer, piece_tokenizer)
 
 
-def _chunk(aligner: Aligner, ids: list, texts: list[str | None], ranges: int) -> dict:
-    """A chunk of documents as a row of ``CHUNK``: lists of aligned parts, and its question about each pair of tokens."""
-    split = [aligner.split(text) if text else [] for text in texts]
-    number = {part: k for k, part in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+class _Numbers(dict):
+    """A number for each part, from 0 in the order in which they are met."""
+
+    def __missing__(self, part: str) -> int:
+        number = self[part] = len(self)
+        return number
+
+
+def _chunk(aligner: Aligner, ids: list, number: _Numbers, split: list[np.ndarray], ranges: int) -> dict:
+    """A chunk of documents as a row of ``CHUNK``: lists of aligned parts, and its question about each pair of tokens.
+
+    ``split`` has the numbers of each document's parts.
+    """
     aligned = aligner.align(list(number))
-    lengths = _numbers(map(len, split))
-    parts = _numbers(map(number.__getitem__, chain.from_iterable(split)))
-    doc = np.repeat(np.arange(len(ids)), lengths)
     # A text with a part that its tokens do not spell has no tokens.
-    lost = np.isin(np.arange(len(ids)), doc[aligned.counts[parts, 0] == 0])
-    parts, doc, lengths = parts[~lost[doc]], doc[~lost[doc]], np.where(lost, 0, lengths)
-    counts = [np.bincount(doc, column, len(ids)).astype(np.int64) for column in aligned.counts[parts].T]
+    good = aligned.counts[:, 0] > 0
+    split = [parts if good[parts].all() else parts[:0] for parts in split]
+    lengths, parts = _numbers(map(len, split)), np.concatenate(split)
+    sums = np.append(0, np.cumsum(lengths))
+    counts = [np.diff(np.append(0, np.cumsum(column[parts]))[sums]) for column in aligned.counts.T]
 
     pairs = aligned.links.astype(np.uint64) * SPREAD
     order = np.argsort(pairs)
@@ -187,13 +200,17 @@ def _chunk(aligner: Aligner, ids: list, texts: list[str | None], ranges: int) ->
     link = np.empty(len(pairs), np.int64)
     link[order] = np.cumsum(new) - 1
     pairs = pairs[order[new]]
-    # A document counts once for a pair, however often it links it.
-    once = _distinct(doc * len(number) + parts)
     sizes = aligned.counts[:, 3]
-    starts, sizes = (np.cumsum(sizes) - sizes)[once % max(len(number), 1)], sizes[once % max(len(number), 1)]
-    places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    linked = np.repeat(once // max(len(number), 1), sizes) * len(pairs) + link[places]
-    documents = np.bincount(_distinct(linked) % max(len(pairs), 1), minlength=len(pairs))
+    starts = np.cumsum(sizes) - sizes
+    documents = np.zeros(len(pairs), np.int64)
+    for first in range(0, len(ids), COUNTED_AT_ONCE):  # a document counts once for a pair, however often it links it
+        some = split[first:first + COUNTED_AT_ONCE]
+        once = _distinct(np.repeat(np.arange(len(some)), [len(row) for row in some]) * len(sizes) + np.concatenate(some))
+        doc, part = np.divmod(once, max(len(sizes), 1))
+        items = sizes[part]
+        places = np.arange(items.sum()) + np.repeat(starts[part] - (np.cumsum(items) - items), items)
+        linked = _distinct(np.repeat(doc, items) * len(pairs) + link[places])
+        documents += np.bincount(linked % max(len(pairs), 1), minlength=len(pairs))
 
     place = (pairs >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
     starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
@@ -252,7 +269,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chu
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_model, b_model)
-        ids, texts, size = [], [], 0
+        ids, number, split, size = [], _Numbers(), [], 0
         schema = pa.schema([
             ("doc_id", pa.list_(pa.int64())), *[(name, pa.binary()) for name in
                                                 ("counts", "parts", "lengths", "groups", "links", "link_ends")],
@@ -261,18 +278,19 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chu
         def row() -> pa.RecordBatch:
             gc.disable()  # millions of small tuples, none of them in a cycle
             try:
-                return pa.RecordBatch.from_pylist([_chunk(aligner, ids, texts, ranges)], schema)
+                return pa.RecordBatch.from_pylist([_chunk(aligner, ids, number, split, ranges)], schema)
             finally:
                 gc.enable()
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py() or ""
                 ids.append(doc_id)
-                texts.append(text.as_py())
-                size += len(texts[-1] or "")
+                split.append(_numbers(map(number.__getitem__, aligner.split(text) if text else ())))
+                size += len(text)
                 if size >= chunk_bytes:
                     yield row()
-                    ids, texts, size = [], [], 0
+                    ids, number, split, size = [], _Numbers(), [], 0
         if ids:
             yield row()
 
