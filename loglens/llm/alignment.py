@@ -34,10 +34,10 @@ from tokenizers import Tokenizer
 from ..session import checkpoint_root
 from .exchange import pack_counts, pack_keys, unpack_counts, unpack_keys
 
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 RANGE_BYTES = 64 << 20  # text for which one more range of pairs is opened
 ALIGNED_AT_ONCE = 20_000     # parts
-COUNTED_AT_ONCE = 256        # documents
+DOCUMENTS_AT_ONCE = 256
 PIECE_FIELDS = attrgetter("id"), attrgetter("begin"), attrgetter("end")
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -45,6 +45,7 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
+NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 CHUNK = ("doc_id array<long>, counts binary, parts binary, lengths binary, groups binary, links binary, link_ends binary, "
          "questions array<struct<range: int, pairs: binary, documents: binary>>")
 
@@ -203,8 +204,8 @@ def _chunk(aligner: Aligner, ids: list, number: _Numbers, split: list[np.ndarray
     sizes = aligned.counts[:, 3]
     starts = np.cumsum(sizes) - sizes
     documents = np.zeros(len(pairs), np.int64)
-    for first in range(0, len(ids), COUNTED_AT_ONCE):  # a document counts once for a pair, however often it links it
-        some = split[first:first + COUNTED_AT_ONCE]
+    for first in range(0, len(ids), DOCUMENTS_AT_ONCE):  # a document counts once for a pair, however often it links it
+        some = split[first:first + DOCUMENTS_AT_ONCE]
         once = _distinct(np.repeat(np.arange(len(some)), [len(row) for row in some]) * len(sizes) + np.concatenate(some))
         doc, part = np.divmod(once, max(len(sizes), 1))
         items = sizes[part]
@@ -294,23 +295,29 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chu
         if ids:
             yield row()
 
-    def finish(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        chunk = rows.iloc[0]
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        answers = sorted((row["range"], row["found"]) for row in rows if row["found"] is not None)
+        chunk = next(row for row in rows if row["found"] is None)
+        del rows
         counts = unpack_counts(chunk["counts"]).reshape(4, -1)
         parts, lengths = unpack_counts(chunk["parts"]), unpack_counts(chunk["lengths"])
         groups = zstandard.ZstdDecompressor().decompress(chunk["groups"]).decode().split("\n")
-        found = np.concatenate([np.zeros(0, np.int64), *map(unpack_counts, answers.sort_values("range")["found"])])
-        pairs = np.concatenate([np.zeros(0, np.uint64), *map(unpack_keys, [q["pairs"] for q in chunk["questions"]])])
+        found = np.concatenate([np.zeros(0, np.int64), *[unpack_counts(packed) for _, packed in answers]])
+        pairs = np.concatenate([np.zeros(0, np.uint64), *[unpack_keys(q["pairs"]) for q in chunk["questions"]]])
         best = found == highest[((pairs * GATHER) >> np.uint64(32)).astype(np.int64)]
-        link, ends = unpack_counts(chunk["links"]), unpack_counts(chunk["link_ends"])
-        doc, sums = np.repeat(np.arange(len(lengths)), lengths), []
+        link, link_ends = unpack_counts(chunk["links"]), np.append(0, unpack_counts(chunk["link_ends"]))
+        ends = np.append(0, np.cumsum(lengths))
         for value in (best, found):
-            up_to = np.append(0, np.cumsum(value[link], dtype=np.int64))[np.append(0, ends)]
-            sums.append(np.add.reduceat(np.append(np.diff(up_to)[parts], 0), np.cumsum(lengths) - lengths) * (lengths > 0))
-        spelled = np.split(parts, np.cumsum(lengths)[:-1])
-        return pd.DataFrame({
-            "doc_id": pd.array(chunk["doc_id"], "Int64"), **dict(zip(("n_a", "n_b", "n_groups", "n_links"), counts)),
-            "n_best": sums[0], "count_sum": sums[1], "groups": [";".join([groups[k] for k in row]) for row in spelled]})
+            of_part = np.diff(np.append(0, np.cumsum(value[link], dtype=np.int64))[link_ends])
+            counts = np.vstack([counts, np.diff(np.append(0, np.cumsum(of_part[parts]))[ends])])
+        for first in range(0, len(lengths), DOCUMENTS_AT_ONCE):
+            some = range(first, min(first + DOCUMENTS_AT_ONCE, len(lengths)))
+            spelled = [";".join([groups[k] for k in parts[ends[d]:ends[d + 1]].tolist()]) for d in some]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chunk["doc_id"][some.start:some.stop], pa.int64()),
+                 *[pa.array(column[some.start:some.stop]) for column in counts], pa.array(spelled, pa.string())],
+                names=["doc_id", *NUMBERS, "groups"])
 
     aligned = docs.select("doc_id", "text").mapInArrow(chunks, CHUNK)
     aligned = aligned.withColumn("chunk", F.monotonically_increasing_id()).checkpoint()
@@ -323,5 +330,6 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, chu
     highest = np.zeros(int(usual["token"].max()) + 1 if len(usual) else 1, np.int64)
     highest[usual["token"]] = usual["highest"]
     answers = answers.where("chunk IS NOT NULL").select("chunk", "range", "found")
-    return aligned.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
-        finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    rows = aligned.unionByName(answers, allowMissingColumns=True)
+    numbers = ", ".join(f"{name} long" for name in NUMBERS)
+    return rows.groupBy("chunk").applyInArrow(finish, f"doc_id long, {numbers}, groups string")
