@@ -20,6 +20,7 @@ METHODS = ("CONNECT", "DELETE", "GET", "HEAD", "OPTIONS", "PATCH", "POST", "PUT"
 
 STATUS = r'" ([0-9]{3}) '
 STATUS_AND_BYTES = r'" [0-9]{3} ([0-9]+)'
+REFERER = r'" [0-9]{3} [^"]*"([^"]*)"'
 LOGGED_TIME = r"\[([^\]]*)\]"
 LOGGED_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
@@ -69,6 +70,11 @@ def status(value: Column) -> Column:
     return F.nullif(F.regexp_extract(value, STATUS, 1), F.lit(""))
 
 
+def referer(value: Column) -> Column:
+    """Text between the first two double quotes after the status; '' when absent."""
+    return F.regexp_extract(value, REFERER, 1)
+
+
 def response_bytes(value: Column) -> Column:
     """Bytes sent, as an integer; null when absent or too large for BIGINT."""
     return F.nullif(F.regexp_extract(value, STATUS_AND_BYTES, 1), F.lit("")).try_cast("bigint")

@@ -49,6 +49,11 @@ def keyed_text(value: Column, key: str) -> Column:
     return keyed_value(value, key, "[^;]*")
 
 
+def whole_keyed_text(value: Column, key: str) -> Column:
+    """Like :func:`keyed_text`, but never inside a longer key: no letter or digit stands before ``key``."""
+    return keyed_text(value, r"(?<![\p{L}\p{N}])" + key)
+
+
 def source_ip(value: Column) -> Column:
     """Source IPv4 address text (a NAT key that comes first counts); '' when absent."""
     return keyed_value(value, "SrcIPAddr", IPV4)

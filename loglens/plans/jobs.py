@@ -8,13 +8,17 @@ transaction (see :mod:`loglens.sources.jdbc`).
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import access as A
 from ..functions import firewall as FW
+from ..functions.pseudonyms import pseudonymiser
 from ..operators import parse as P
 from ..operators import rank as R
 from ..session import scratch_path
@@ -75,6 +79,24 @@ def visits_parquet_export(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def export_shareable_visits(lines: DataFrame, out: str, key: bytes) -> None:
+    """Write typed visits to the new folder ``out`` with every address replaced by its pseudonym under ``key``."""
+    pseudonym = pseudonymiser(lines.sparkSession, key)
+    visits = P.to_visits(P.valid_firewall_records(lines)).select(*P.VISIT_SCHEMA.fieldNames())
+    files.write_records(visits.withColumns({ip: pseudonym(F.col(ip)) for ip in ("sourceip", "destip")}), out, "parquet")
+
+
+def shareable_visits_export(spark: SparkSession, tables: str, key: bytes | None = None) -> DataFrame:
+    """Write visits without addresses to a new folder for outside analysts, and read them back.
+
+    Exports under the same ``key`` use the same pseudonyms.  Without one a new key is
+    drawn and forgotten, so that nobody can link the export to another.
+    """
+    out = scratch_path(spark, "visits-shareable")
+    export_shareable_visits(fw.firewall_lines(spark, tables), out, key or secrets.token_bytes(32))
+    return spark.read.parquet(out)
+
+
 def export_compact_lines(lines: DataFrame, out: str) -> None:
     """Write valid firewall records as compact text lines to the new folder ``out``."""
     files.write_records(P.format_firewall_records(P.valid_firewall_records(lines)), out, "text")
@@ -131,6 +153,135 @@ def visits_partitioned_export(spark: SparkSession, tables: str) -> DataFrame:
     return read_visits_by_day(spark, out)
 
 
+# ------------------------------------------------------------------ daily summaries
+
+DAILY_SOURCES_SCHEMA = T.StructType([T.StructField("sources", T.BinaryType()), T.StructField("day", T.DateType())])
+SUMMARY_BITS = 14  # a summary of at most 16 KB, off by less than 1% in two of three cases
+
+
+def store_daily_sources(lines: DataFrame, out: str) -> None:
+    """Store one small summary of the source addresses of each day under ``out``, replacing only days that this run has."""
+    days = P.valid_firewall_records(lines).groupBy(FW.utc_day(F.col("time").cast("bigint")).alias("day")).agg(
+        F.hll_sketch_agg("sourceip", F.lit(SUMMARY_BITS)).alias("sources"))
+    files.write_partitioned_by_day(days, out)
+
+
+def distinct_sources(spark: SparkSession, summaries: str) -> DataFrame:
+    """Distinct source addresses of every range of stored days, from the summaries alone.
+
+    A range is the one that ends a stored day earlier and one more summary, so each costs one merge.
+    """
+    stored = spark.read.schema(DAILY_SOURCES_SCHEMA).parquet(summaries)
+    days = stored.select("day", "sources", F.collect_list("day").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("first_days"))
+    ranges = days.select(F.explode("first_days").alias("first_day"), F.col("day").alias("last_day"), "sources")
+    so_far = Window.partitionBy("first_day").orderBy("last_day").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select("first_day", "last_day", F.hll_sketch_estimate(F.hll_union_agg("sources").over(so_far)).alias("sources"))
+
+
+def distinct_sources_any_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Store daily summaries of ``fw_lines`` in a new folder and answer every range of days from them."""
+    out = scratch_path(spark, "daily-sources")
+    store_daily_sources(fw.firewall_lines(spark, tables), out)
+    return distinct_sources(spark, out)
+
+
+EXACT_SOURCES_ANY_DAYS = f"""
+WITH d AS (SELECT DISTINCT CAST(make_timestamp(ms * 1000) AS DATE) AS day, sourceip FROM ({FIREWALL_VALID_SQL})),
+r AS (SELECT a.day AS first_day, b.day AS last_day FROM (SELECT DISTINCT day FROM d) a JOIN (SELECT DISTINCT day FROM d) b ON a.day <= b.day)
+SELECT first_day, last_day, count(DISTINCT sourceip) AS sources FROM r JOIN d ON day BETWEEN first_day AND last_day GROUP BY 1, 2
+"""
+
+
+# ------------------------------------------------------------------ event table
+
+def _event_rows(firewall_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
+    """All lines of both logs in the columns of the event table; ``event_time`` is null for lines to reject."""
+    parsed = P.with_firewall_fields(firewall_lines)
+    valid = FW.is_valid_record(*[F.col(c) for c in FW.RECORD_FIELDS])
+    firewall = parsed.select(
+        F.lit("firewall").alias("log"), "source_file", "line_no", "value",
+        F.when(valid, F.timestamp_millis(F.col("time").try_cast("bigint"))).alias("event_time"),
+        F.col("sourceip").alias("address"), FW.endpoint(F.col("destip"), F.col("destport")).alias("target"),
+        F.nullif(FW.keyed_text(F.col("value"), "Event"), F.lit("")).alias("outcome"))
+    requests = P.with_access_fields(web_lines)
+    valid = A.is_valid_request(F.col("method"), F.col("url"))
+    return firewall.union(requests.select(
+        F.lit("web"), "source_file", "line_no", "value", F.when(valid, A.logged_instant(F.col("value"))),
+        A.client(F.col("value")), "url", A.status(F.col("value"))))
+
+
+EVENT_SCHEMA = T.StructType([
+    *[T.StructField(name, kind) for name, kind in (
+        ("source_file", T.StringType()), ("line_no", T.LongType()), ("value", T.StringType()),
+        ("event_time", T.TimestampType()), ("address", T.StringType()), ("target", T.StringType()),
+        ("outcome", T.StringType()), ("copies", T.LongType()), ("log", T.StringType()), ("rejected", T.BooleanType()),
+        ("load", T.StringType()))]])
+
+
+def load_events(firewall_lines: DataFrame, web_lines: DataFrame, store: str, load: str) -> None:
+    """Add the lines of both logs that the event table at ``store`` does not hold yet, each once.
+
+    Lines are known by ``log``, ``source_file`` and ``line_no``.  Lines without a
+    valid record or time are set aside unchanged, as ``rejected``.  ``load`` names the run
+    and its partition, so a run that failed can be repeated under its name.
+    """
+    key = ["log", "source_file", "line_no"]
+    counted = _event_rows(firewall_lines, web_lines).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("value", "event_time", "address", "target", "outcome")])
+    try:
+        known = read_event_store(firewall_lines.sparkSession, store).where(F.col("load") != load)
+        counted = counted.join(known.select(*key), key, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rejected = F.col("event_time").isNull()
+    counted = counted.select(
+        "source_file", "line_no", F.when(rejected, F.col("value")).alias("value"), "event_time",
+        *[F.when(~rejected, F.col(c)).alias(c) for c in ("address", "target", "outcome")], "copies", "log",
+        rejected.alias("rejected"), F.lit(load).alias("load"))
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load", "log", "rejected").parquet(store)
+
+
+def read_event_store(spark: SparkSession, store: str) -> DataFrame:
+    """Everything that :func:`load_events` has stored: events, rejected lines, and how often each line was read."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(store)
+
+
+def events(spark: SparkSession, store: str) -> DataFrame:
+    """The events stored at ``store``, one row a line."""
+    return read_event_store(spark, store).where("NOT rejected").select(
+        "log", "source_file", "line_no", "event_time", "address", "target", "outcome")
+
+
+def event_load_report(spark: SparkSession, store: str) -> DataFrame:
+    """Per file: lines read, copies among them, and lines loaded and rejected, which add up to the first."""
+    rows = F.count(F.lit(1))
+    return read_event_store(spark, store).groupBy("log", "source_file").agg(
+        F.sum("copies").alias("read"), (F.sum("copies") - rows).alias("copied"),
+        F.count_if(~F.col("rejected")).alias("loaded"), F.count_if("rejected").alias("rejected"))
+
+
+def log_event_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Load both logs into a new event table and return its events."""
+    store = scratch_path(spark, "events")
+    load_events(fw.firewall_lines(spark, tables), web.access_lines(spark, tables), store, "first")
+    return events(spark, store)
+
+
+LOG_EVENT_LOAD_SQL = f"""
+SELECT DISTINCT 'firewall' AS log, source_file, line_no, make_timestamp(ms * 1000) AS event_time, sourceip AS address,
+       destip || ':' || destport AS target, NULLIF(regexp_extract(value, 'Event\\([0-9]*\\)=([^;]*)', 1), '') AS outcome
+FROM ({FIREWALL_VALID_SQL})
+UNION ALL
+SELECT * FROM (
+  SELECT DISTINCT 'web', source_file, line_no,
+         CAST(try_strptime(regexp_extract(value, '\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) AS event_time,
+         split_part(value, ' ', 1), url, status
+  FROM ({ACCESS_VALID_SQL})) WHERE event_time IS NOT NULL
+"""
+
+
 # ------------------------------------------------------------------ quarantine
 
 

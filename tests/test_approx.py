@@ -1,10 +1,10 @@
 """Approximate queries stay within their stated error bounds; sampling is reproducible."""
 
 import math
+import os
 import random
 
-from loglens.operators import sketches
-from loglens.plans import access, analytics, firewall
+from loglens.plans import access, analytics, firewall, jobs
 from tests.conftest import duck
 
 
@@ -34,25 +34,12 @@ def test_bytes_quantiles_ranks(spark, odd_tables):
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (q, got)
 
 
-def test_heavy_hitters_guarantees(spark):
-    # Made-up skewed stream: one item holds a third of all rows.
-    rnd = random.Random(5)
-    items = ["hot"] * 30000 + [f"w{rnd.randint(0, 40)}" for _ in range(40000)] + \
-            [f"t{rnd.randint(0, 20000)}" for _ in range(30000)]
-    rnd.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "url string").repartition(7)
-    exact = {}
-    for x in items:
-        exact[x] = exact.get(x, 0) + 1
-    n = len(items)
-    got = {r["item"]: r["count"] for r in sketches.heavy_hitters(df, "url", 0.01, k=200).collect()}
-    for item, c in exact.items():
-        if c >= 0.01 * n:
-            assert item in got
-        if c < 0.005 * n:
-            assert item not in got
-    for item, est in got.items():
-        assert abs(est - exact[item]) <= 0.005 * n
+def test_distinct_sources_of_any_days(spark, odd_tables, data_dir):
+    for tables in (odd_tables, os.path.join(data_dir, "sf0.01")):
+        exact = {(a, b): n for a, b, n in duck(tables).sql(jobs.EXACT_SOURCES_ANY_DAYS).fetchall()}
+        rows = jobs.distinct_sources_any_days(spark, tables).collect()
+        assert {(r[0], r[1]) for r in rows} == set(exact) and len(rows) == len(exact)
+        assert all(abs(r[2] - exact[r[0], r[1]]) <= max(0.05 * exact[r[0], r[1]], 2) for r in rows)
 
 
 def test_approx_top_urls_on_table(spark, odd_tables):

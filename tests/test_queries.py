@@ -2,7 +2,7 @@
 
 import pytest
 
-from loglens.plans import access, analytics, firewall, jobs
+from loglens.plans import access, analytics, firewall, investigations, jobs
 from loglens.streaming import queries as streams
 from tests.conftest import assert_same_rows
 
@@ -11,7 +11,7 @@ EXPLICIT = {(access, "TOP_URLS_SQL"): access.top_url_ranking}
 
 def _pairs():
     pairs = []
-    for module in (firewall, access, analytics, jobs, streams):
+    for module in (firewall, access, analytics, investigations, jobs, streams):
         for const in sorted(dir(module)):
             if not const.endswith("_SQL") or const.startswith("_"):
                 continue
