@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import access as web
 from ..plans import firewall as fw
-from ..plans.sql import FIREWALL_VALID_SQL
+from ..plans.sql import ACCESS_VALID_SQL, FIREWALL_VALID_SQL
 from ..session import scratch_path
 from ..sources import LINES_SCHEMA, stream_table
 from . import jobs as J
+from . import runs
 
 
 def _lines(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,6 +83,43 @@ def streaming_dedup_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def streaming_port_scan_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """One alert per port scan after streaming every landed firewall line."""
+    out, checkpoint = _folders(spark, "stream-port-scans")
+    runs.start_port_scan_alerts(_lines(spark, tables, "fw_lines"), out, checkpoint, available_now=True).awaitTermination()
+    return runs.port_scan_alerts(spark, out)
+
+
+def streaming_client_journeys(spark: SparkSession, tables: str) -> DataFrame:
+    """Each client session with its first and last URL and its errors after streaming every landed access-log line."""
+    out, checkpoint = _folders(spark, "stream-journeys")
+    runs.start_client_journeys(_lines(spark, tables, "web_lines"), out, checkpoint, available_now=True).awaitTermination()
+    return runs.client_journeys(spark, out)
+
+
+STREAMING_PORT_SCAN_ALERTS_SQL = f"""
+WITH g AS (SELECT sourceip, destip, destport, ms, ms - lag(ms) OVER w > 3600000 AS new FROM ({FIREWALL_VALID_SQL})
+           WINDOW w AS (PARTITION BY sourceip, destip ORDER BY ms)),
+r AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY sourceip, destip ORDER BY ms) AS run FROM g),
+p AS (SELECT sourceip, destip, run, destport, min(ms) AS first FROM r GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY sourceip, destip, run ORDER BY first) AS place FROM p)
+SELECT sourceip, destip, make_timestamp(min(first) * 1000) AS scan_start,
+       make_timestamp(max(first) FILTER (place = 20) * 1000) AS alert_at
+FROM n GROUP BY sourceip, destip, run HAVING count(*) >= 20
+"""
+
+STREAMING_CLIENT_JOURNEYS_SQL = f"""
+WITH r AS (SELECT split_part(value, ' ', 1) AS client, url, coalesce(CAST(status AS INT) BETWEEN 400 AND 599, false) AS error,
+                  CAST(try_strptime(regexp_extract(value, '\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) AS t
+           FROM ({ACCESS_VALID_SQL})),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY client ORDER BY t) > INTERVAL 30 MINUTE AS new FROM r WHERE t IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY client ORDER BY t) AS session FROM g),
+e AS (SELECT *, min(t) OVER w AS low, max(t) OVER w AS high FROM s WINDOW w AS (PARTITION BY client, session))
+SELECT client, low AS session_start, high AS session_end, count(*) AS requests, min(url) FILTER (t = low) AS entry_url,
+       min(url) FILTER (t = high) AS exit_url, count(*) FILTER (error) AS errors
+FROM e GROUP BY client, session, low, high
+"""
+
 RESTARTABLE_FIREWALL_CONVERSION_SQL = f"""
 SELECT source_file, line_no, sourceip, TRY_CAST(sourceport AS INTEGER) AS sourceport, destip,
        TRY_CAST(destport AS INTEGER) AS destport, protocol, time
