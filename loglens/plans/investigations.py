@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..functions import access as A
 from ..functions import firewall as FW
 from ..operators import intervals as I
+from ..operators import parse as P
+from ..operators.templates import line_templates
 from . import access as web
 from . import analytics
 from . import firewall as fw
@@ -194,6 +196,17 @@ FROM g GROUP BY log, folder, run
 """
 
 
+# ---------------------------------------------------------------- unknown formats
+
+def rejected_line_templates(spark: SparkSession, tables: str) -> DataFrame:
+    """Firewall lines that fail validation with the message format behind each, to discover formats not yet described.
+
+    :func:`loglens.operators.templates.template_counts` gives the number of lines of each format.
+    """
+    rejected = P.firewall_invalid(P.with_firewall_fields(fw.firewall_lines(spark, tables)))
+    return line_templates(rejected.select("source_file", "line_no", "value")).drop("value")
+
+
 # ---------------------------------------------------------------- rules and links to mend
 
 def policy_conflicts(spark: SparkSession, tables: str) -> DataFrame:
