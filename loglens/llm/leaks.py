@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +22,8 @@ EDIT_SHARE = 0.05
 EDIT_SHARE_LIMIT = 2 / (3 * GRAM - 1)
 # Benchmark text that one pass over the documents looks for; more text takes more passes.
 PASS_BYTES = 16 << 20
+# Runs that more places of the benchmark share say little about which item a text holds.
+COMMON = 64
 FILTER_BITS = 20
 BLOCK = 1 << 22
 LEAK = ArrayType(StructType([StructField("item_id", LongType()), StructField("edits", IntegerType())]))
@@ -29,6 +32,8 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
 
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
 
 def folded(text: bytes) -> np.ndarray:
     """The text's bytes with A-Z in lower case and every run of blanks as one space, none at the ends."""
@@ -55,10 +60,35 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - FILTER_BITS)
 
 
+class ShortItems:
+    """Items that are searched for exactly, and only where no letter, digit or part of one touches them."""
+
+    def __init__(self, items: list[tuple[int, bytes]]) -> None:
+        self.ids = defaultdict(list)
+        for number, text in items:
+            self.ids[text].append(number)
+        # Items are looked up by their length and the text behind each place where a word starts.
+        self.sizes = sorted({len(text) for text in self.ids})
+
+    def within(self, body: bytes) -> Iterator[int]:
+        """The items that ``body`` contains, each once."""
+        if not self.ids:
+            return
+        letters = _IN_WORD[np.frombuffer(body, np.uint8)]
+        joined = np.concatenate([[False], letters[1:] & letters[:-1], [False]])  # places inside a word
+        found = set()
+        for size in self.sizes:
+            starts = np.flatnonzero(~joined[:len(body) - size + 1] & ~joined[size:]) if size <= len(body) else ()
+            found.update(self.ids.keys() & {body[start:start + size] for start in starts})
+        for text in found:
+            yield from self.ids[text]
+
+
 @dataclass(frozen=True)
 class LeakIndex:
-    """The q-grams of benchmark items, with where they stand, in the order of their codes."""
+    """The q-grams of benchmark items, with where they stand, in the order of their codes; short items whole."""
 
+    short: ShortItems
     ids: np.ndarray
     items: list[np.ndarray]
     budgets: np.ndarray
@@ -73,16 +103,28 @@ class LeakIndex:
 
     @classmethod
     def of(cls, rows: list[tuple[int, bytes]], edit_share: float) -> LeakIndex:
-        """Index the items that are long enough for the q-gram lemma to say anything."""
+        """Index items by their q-grams, or whole if they are too short for the q-gram lemma to say anything.
+
+        The lemma holds for any choice of an item's q-grams: an edit destroys at most ``GRAM`` of them.  So
+        common ones are left out, as long as enough others are there.
+        """
         if not 0 <= edit_share < EDIT_SHARE_LIMIT:
             raise ValueError(f"edit_share must be from 0 to below {EDIT_SHARE_LIMIT:.4f}, not {edit_share}")
-        kept = [(i, t) for i, t in ((i, folded(t)) for i, t in rows) if len(t) >= 2 * GRAM]
+        texts = [(i, folded(t)) for i, t in rows]
+        kept = [(i, t) for i, t in texts if len(t) >= 2 * GRAM]
         sizes = np.array([len(t) for _, t in kept], np.int64)
         budgets = (sizes * edit_share).astype(np.int64)
-        needed = sizes - GRAM + 1 - GRAM * budgets  # q-grams that survive so many edits
         codes = np.concatenate([grams(t) for _, t in kept]) if kept else np.zeros(0, np.uint64)
         item_of = np.repeat(np.arange(len(kept)), sizes - GRAM + 1)
         place_of = np.concatenate([np.arange(n - GRAM + 1) for n in sizes]) if kept else np.zeros(0, np.int64)
+        _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        usual = counts[inverse]
+        rank = np.empty(len(codes), np.int64)
+        rank[np.lexsort((usual, item_of))] = np.arange(len(codes)) - np.repeat(np.cumsum(sizes - GRAM + 1) - (sizes - GRAM + 1),
+                                                                               sizes - GRAM + 1)
+        chosen = (usual <= COMMON) | (rank <= GRAM * budgets[item_of])
+        codes, item_of, place_of = codes[chosen], item_of[chosen], place_of[chosen]
+        needed = np.bincount(item_of, minlength=len(kept)) - GRAM * budgets  # q-grams that survive so many edits
         order = np.argsort(codes, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[_slots(codes)] = True
@@ -90,14 +132,17 @@ class LeakIndex:
         span = int(sizes.min()) if kept else 1
         pieces = -(-(sizes + budgets) // span)
         least = int((-(-needed // pieces)).min()) if kept else 1
-        return cls(np.array([i for i, _ in kept], np.int64), [t for _, t in kept], budgets, needed, codes[order],
+        short = ShortItems([(i, t.tobytes()) for i, t in texts if 0 < len(t) < 2 * GRAM])
+        return cls(short, np.array([i for i, _ in kept], np.int64), [t for _, t in kept], budgets, needed, codes[order],
                    item_of[order], place_of[order], present, span, least, int(sizes.max(initial=0)))
 
     def leaks(self, text: bytes) -> Iterator[tuple[int, int]]:
         """Each item that ``text`` contains with at most its budget of edits, and the fewest edits."""
+        body = folded(text)
+        for item in self.short.within(body.tobytes()):
+            yield item, 0
         if not self.items:
             return
-        body = folded(text)
         best: dict[int, int] = {}
         overlap = 2 * self.longest
         for start in range(0, max(len(body) - overlap, 1), BLOCK):
@@ -217,8 +262,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     and verified by banded alignment.  An ``edit_share`` of ``EDIT_SHARE_LIMIT``
     or more is refused, as a leak could then share no run with its item.
 
-    Whole texts are searched.  Items shorter than two runs are too short to
-    tell a leak and are left out, as are null items; null texts contain
+    Whole texts are searched.  Items shorter than two runs are only found
+    unedited and as whole words.  Null and blank items are left out; null texts contain
     nothing; repeated documents and items with several ids each give their
     rows.  The benchmark is sent to all tasks in parts of bounded size, with
     one pass over the documents for each part.  Only one part is in memory at a
@@ -235,16 +280,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
-                           pass_bytes: int = PASS_BYTES) -> DataFrame:
+                           pass_bytes: int = PASS_BYTES, shortest: int = GRAM) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item (see :func:`find_leaks`), with all their columns.
 
+    Items of fewer than ``shortest`` bytes drop nothing: a number or a single
+    name is in clean texts too.
+
     No text is shuffled.  If the benchmark takes several passes, each but the
     last writes the rows it keeps to the checkpoint folder.
     """
     def search(docs: DataFrame, items: DataFrame) -> DataFrame:
         return docs.where(F.size(leaks_in(F.col("text"), items, edit_share)) == 0)
 
-    *earlier, last = benchmark_parts(benchmark, pass_bytes)
+    telling = benchmark.where(F.octet_length(F.trim("text")) >= shortest)
+    *earlier, last = benchmark_parts(telling, pass_bytes)
     for items in earlier:
         docs = _written(search(docs, items))
     return search(docs, last)

@@ -59,11 +59,14 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     )
     found = texts.join(dropped, texts["doc_id"].eqNullSafe(dropped["_doc"]) & (texts["text_hash"] == dropped["_hash"]),
                        "left")
-    every = F.split("text", "\n", -1)
-    kept = F.filter(every, lambda line, position: ~F.array_contains("dropped", position))
+    # A generator's row is computed once; as plain columns the lines would be split anew for each one that stays.
+    split = F.inline(F.array(F.struct(F.split("text", "\n", -1).alias("lines"))))
+    found = found.select("doc_id", "text", "dropped", split)
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    kept = F.transform(places, lambda place: F.get("lines", place))
     return found.select(
         "doc_id",
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.size(every).cast("long").alias("n_lines"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -74,7 +74,12 @@ def _undecided(cells: list[Cell], ends: list[int], least: int, most: int, shards
 
 
 def shard_bounds(groups: DataFrame, shards: int) -> list[int]:
-    """The first key of every shard but the first, for the smallest possible largest shard.
+    """The first key of every shard but the first, for the smallest possible largest shard (see :func:`smallest_shards`)."""
+    return smallest_shards(groups, shards)[0]
+
+
+def smallest_shards(groups: DataFrame, shards: int) -> tuple[list[int], int]:
+    """The first key of every shard but the first, and the smallest possible size of the largest shard.
 
     ``groups`` has a row for each atomic group: ``key`` (its place in the
     order) and ``size``.  The smallest feasible capacity is found by binary
@@ -99,22 +104,40 @@ def shard_bounds(groups: DataFrame, shards: int) -> list[int]:
         open_cells = _undecided(cells, ends, least, capacity, shards)
         if not open_cells:
             cuts = _cuts(ends, capacity, shards)
-            return [cells[place].start if place < len(cells) else 1 << KEY_BITS for place in cuts[:-1]]
+            return [cells[place].start if place < len(cells) else 1 << KEY_BITS for place in cuts[:-1]], capacity
         for bits in {c.bits for c in open_cells}:
             places = [c.start >> (KEY_BITS - bits) for c in open_cells if c.bits == bits]
             inside = groups.where(F.shiftright("key", KEY_BITS - bits).isin(places))
             cells = [c for c in cells if c not in open_cells or c.bits != bits] + summaries(inside, bits + CELL_BITS)
         cells.sort(key=lambda c: c.start)
-    return []
+    return [], 0
+
+
+def balanced_shards(groups: DataFrame, shards: int) -> tuple[list[int], list[int]]:
+    """Groups that get a shard of their own, by key, and the bounds of the other shards.
+
+    Where a single group is as large as the largest shard must be, all others
+    could be packed up to its size and leave shards empty.  It is taken out, and
+    the rest is cut again into the shards that are left.
+    """
+    alone: list[int] = []
+    while True:
+        bounds, capacity = smallest_shards(groups, shards - len(alone))
+        if len(alone) == shards - 1 or not capacity:
+            return alone, bounds
+        full = groups.where(F.col("size") == capacity).agg(F.min("key")).first()[0]
+        if full is None:
+            return alone, bounds
+        alone.append(full)
+        groups = groups.where(F.col("key") != full)
 
 
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """``docs`` with the columns ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Equal texts go to one shard.  Groups of equal texts are ordered by a hash
-    and cut into ``shards`` runs whose largest has as few bytes as possible
-    (see :func:`shard_bounds`); a single group larger than an equal share sets
-    that size.  ``slot`` numbers the rows of a shard from 0 without gaps.
+    and cut into ``shards`` runs whose largest has as few bytes as possible; a
+    group that fills a shard gets one of its own (see :func:`balanced_shards`).  ``slot`` numbers the rows of a shard from 0 without gaps.
 
     Null texts count as empty.  Repeated rows each get a slot.  Columns of
     ``docs`` with the names of the new ones are replaced.  An empty table gives
@@ -123,9 +146,12 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     key, size = group_key(), text_size()
     groups = docs.select(key.alias("key"), size.alias("size")).groupBy("key").agg(F.sum("size").alias("size"))
+    alone, bounds = balanced_shards(groups.checkpoint(), shards)
     shard = F.lit(0)
-    for bound in shard_bounds(groups.checkpoint(), shards):
+    for bound in bounds:
         shard = shard + (key >= F.lit(bound)).cast("int")
+    for place, full in enumerate(alone, shards - len(alone)):
+        shard = F.when(key == F.lit(full), F.lit(place)).otherwise(shard)
 
     # Slots: rows are numbered inside small buckets, and each bucket starts where the ones before it end.
     spread = F.pmod(F.xxhash64(F.lit("slot"), "doc_id"), F.lit(SLOT_BUCKETS))

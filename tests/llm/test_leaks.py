@@ -1,5 +1,7 @@
 import gc
 import random
+import time
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -72,6 +74,35 @@ def test_edit_shares_that_runs_cannot_find_are_refused():
         LeakIndex.of([(1, b"x" * 35)], EDIT_SHARE_LIMIT)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Paris"), (2, "42"), (3, "the red fox"), (4, "PARIS "), (5, "-1"), (6, "  "), (7, "été")]
+    texts = {1: "It is paris.", 2: "comparisons, 421 and x42", 3: "42", 4: "see The  red\nfox!", 5: "the red foxes", 6: "is -1", 7: "",
+             8: "étés", 9: "en été"}
+    index = LeakIndex.of([(i, t.encode()) for i, t in items], 0.05)
+    found = {d: sorted(index.leaks(t.encode())) for d, t in texts.items()}
+    assert found == {1: [(1, 0), (4, 0)], 2: [], 3: [(2, 0)], 4: [(3, 0)], 5: [], 6: [(5, 0)], 7: [], 8: [], 9: [(7, 0)]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert drop_leaking_documents(docs, benchmark).count() == len(texts)
+    kept = drop_leaking_documents(docs, benchmark, shortest=5).collect()
+    assert {r["doc_id"] for r in kept} == {2, 3, 5, 6, 7, 8}
+
+
+def test_items_that_share_a_phrase():
+    rnd = random.Random(8)
+    opening = "which of these answers best describes the text"
+    items = [f"{opening} {sentence(rnd, 16)}" for _ in range(8000)]
+    index = LeakIndex.of([(i, t.encode()) for i, t in enumerate(items)], 0.05)
+    text = " ".join([f"{opening} {sentence(rnd, 16)}" for _ in range(80)] + [edited(rnd, items[77], 1), items[5]])
+    tracemalloc.start()
+    start = time.process_time()
+    found = dict(index.leaks(text.encode()))
+    took, memory = time.process_time() - start, tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {5, 77} <= set(found) and len(found) < 10
+    assert took < 5 and memory < 100e6
+
+
 def test_alignment_at_the_ends_of_a_text():
     item, body = (np.frombuffer(t, np.uint8) for t in (b"abcdefgh", b"abcdxefg"))
     assert banded_edits(item, body, -3, 4, 4) == 2

@@ -1,5 +1,8 @@
+import time
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from loglens.llm.lines import drop_repeated_lines
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -37,5 +40,16 @@ def test_case_folding_touches_only_ascii(spark):
     assert got == {1: "ÉTÉ", 2: "été", None: "x"}
 
 
+def test_texts_of_very_many_lines(spark):
+    rows = spark.range(12).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 200000), i -> if(i % 50000 = 0, concat('own ', id, ' ', i), concat('line ', i % 70000))), '\n')"
+    ).alias("text"))
+    start = time.monotonic()
+    found = drop_repeated_lines(rows).collect()
+    assert time.monotonic() - start < 60
+    assert sorted(map(tuple, found)) == [
+        (d, "\n".join(f"own {d} {i}" for i in range(50_000, 200_001, 50_000)), 200_000, 199_996) for d in range(12)]
+
+
 def test_no_documents(no_docs):
     assert drop_repeated_lines(no_docs).count() == 0

@@ -45,5 +45,18 @@ def test_documents(odd_docs, odd_rows):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_large_groups_leave_no_shard_empty(spark):
+    small = [(i, f"{i:0999}") for i in range(1000)]
+    for copies in ([1000], [1000, 400, 90]):
+        texts = small + [(-i, name * 999) for name, n in zip("xyz", copies) for i in range(n)]
+        loads = defaultdict(int)
+        for r in shard_documents(spark.createDataFrame(texts, "doc_id long, text string"), 8).collect():
+            loads[r["shard"]] += r["size"]
+        large = [1000 * n for n in copies if 1000 * n > 150_000]
+        rest = (sum(loads.values()) - sum(large)) / (8 - len(large))
+        assert len(loads) == 8 and sorted(loads.values())[-len(large):] == sorted(large)
+        assert all(abs(size - rest) <= 0.1 * rest for size in sorted(loads.values())[:-len(large)])
+
+
 def test_no_documents(no_docs):
     assert shard_documents(no_docs).count() == 0
