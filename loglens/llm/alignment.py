@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 from ..session import checkpoint_root
 from .exchange import pack_counts, pack_keys, unpack_counts, unpack_keys
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 24 << 20
 RANGE_BYTES = 64 << 20  # text for which one more range of pairs is opened
 ALIGNED_AT_ONCE = 20_000     # parts
 DOCUMENTS_AT_ONCE = 256
@@ -101,6 +101,7 @@ class Aligner:
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
                         for k, piece in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = _numbers(map(len, self.a_bytes)), _numbers(map(len, self.b_bytes))
         self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
         # Ids as text, each with what may follow it: another of its side, the other side, a group or a part.
         self.written = [f"{k}{after}" for k in range(max(len(self.a_bytes), len(pieces))) for after in ",|;\n"]
@@ -138,15 +139,13 @@ class Aligner:
         b_starts = b_starts + first[b_part] + np.append(False, b_part[1:] == b_part[:-1])[:len(b)]
         b_ends = b_ends + first[b_part] + 1
 
-        exact, sides = np.ones(len(parts), bool), []
-        for ids, part, tokens, spelled in ((a, a_part, a_tokens, self.a_bytes), (b, b_part, b_tokens, self.b_bytes)):
-            spelled = [spelled[k] for k in ids.tolist()]
-            size = _numbers(map(len, spelled))
+        a_sizes, b_sizes = self.a_sizes[a], self.b_sizes[b]
+        exact = np.ones(len(parts), bool)
+        for ids, size, tokens, spelled in ((a, a_sizes, a_tokens, self.a_bytes), (b, b_sizes, b_tokens, self.b_bytes)):
+            text = b"".join([spelled[k] for k in ids.tolist()])
             ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(tokens))].tolist()
-            text = b"".join(spelled)
             exact &= np.fromiter((text[s:e] == whole for s, e, whole in zip(ends, ends[1:], wholes)), bool, len(parts))
-            sides.append(size)
-        a_at, b_at = byte_ends(a_starts, a_ends, sides[0]), byte_ends(b_starts, b_ends, sides[1])
+        a_at, b_at = byte_ends(a_starts, a_ends, a_sizes), byte_ends(b_starts, b_ends, b_sizes)
         keep = exact[a_part]
         a, a_part, a_at = a[keep], a_part[keep], a_at[keep]
         keep = exact[b_part]
