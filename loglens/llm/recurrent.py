@@ -91,13 +91,13 @@ class Network:
         return out
 
     def train(self, rows: np.ndarray, places: np.ndarray, filled: np.ndarray, labels: np.ndarray, rounds: int,
-              batch: int = 256, rate: float = 0.01, seed: int = 5) -> None:
-        """Adam on the log loss, over all sequences ``rounds`` times."""
+              least: int = 0, batch: int = 256, rate: float = 0.01, seed: int = 5) -> None:
+        """Adam on the log loss, over all sequences ``rounds`` times, or more often until ``least`` updates are made."""
         random = np.random.default_rng(seed)
         first = {name: np.zeros_like(p) for name, p in self.parts.items()}
         second = {name: np.zeros_like(p) for name, p in self.parts.items()}
         step = 0
-        for _ in range(rounds):
+        for _ in range(max(rounds, -(-least // -(-len(labels) // batch)))):
             order = random.permutation(len(labels))
             for start in range(0, len(order), batch):
                 some, step = order[start:start + batch], step + 1

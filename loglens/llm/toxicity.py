@@ -21,6 +21,8 @@ INPUTS = 6
 # Labelled documents that the model is fitted to, of either label.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 3000
 LEAST_DOCUMENTS = 4
+# Updates of the network after each selection of windows, however few documents there are.
+LEAST_UPDATES = 120
 CACHED_WORDS = 1 << 17
 WINDOWS_AT_ONCE = 1024
 
@@ -137,7 +139,7 @@ def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, selections:
         other = random.integers(starts, ends)[labels == 0]
         chosen = np.concatenate([top, other])
         known = np.concatenate([labels, np.zeros(len(other))]).astype(np.float32)
-        model.network.train(table, every[chosen], every[chosen] > 0, known, rounds)
+        model.network.train(table, every[chosen], every[chosen] > 0, known, rounds, LEAST_UPDATES)
         scores = model.window_scores(table, every)
     return model
 
