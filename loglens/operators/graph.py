@@ -9,6 +9,9 @@ the lineage so that a lost executor never replays earlier iterations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,23 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def _joined_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every node of the links ``a``-``b`` with one common node of its group (union-find)."""
+    above: dict = {}
+
+    def top(node):
+        while above.setdefault(node, node) != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for links in batches:
+        for a, b in zip(links["a"], links["b"]):
+            above[top(a)] = top(b)
+    yield pd.DataFrame({"node": list(above), "pick": [top(node) for node in above]})
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, hot_rows: int = HOT_KEY_ROWS,
+                         last_links: int = 0) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``edges`` holds one row per link; links are undirected, and a link whose
@@ -38,6 +57,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, hot_rows: int = H
     giant component) are joined by broadcasting their few partner rows (see
     :func:`loglens.operators.joins.skew_aware_join`), so no task receives all
     rows of one hub or one component.
+
+    Once at most ``last_links`` links are left, one task joins them into groups,
+    which saves the last passes; choose a number that fits one task's memory.
     """
     checkpoint_root(edges.sparkSession)
     given = _checkpointed(
@@ -47,6 +69,12 @@ def connected_components(edges: DataFrame, src: str, dst: str, hot_rows: int = H
     n_links = links.count()
     passes: list[tuple[DataFrame, int]] = []
     while n_links:
+        if n_links <= last_links:
+            node = links.schema["a"].dataType.simpleString()
+            groups = links.coalesce(1).mapInPandas(_joined_groups, f"node {node}, pick {node}")
+            passes.append((_checkpointed(groups), 2 * n_links))
+            break
+
         def place(column: str, turn: int = len(passes)) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("place"), F.col(column).alias("node"))
 

@@ -17,6 +17,9 @@ from . import access as web
 from . import firewall as fw
 from .sql import ACCESS_VALID_SQL, FIREWALL_VALID_SQL
 
+# Links between addresses that one task may hold when it finishes their groups.
+LAST_LINKS = 500_000
+
 
 def _event_ms():
     return F.col("time").cast("bigint")
@@ -108,7 +111,7 @@ def traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def ip_component_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Each address with the smallest address of its connected component of traffic."""
     v = fw.valid_records(spark, tables).select("sourceip", "destip")
-    return G.connected_components(v, "sourceip", "destip").select(
+    return G.connected_components(v, "sourceip", "destip", last_links=LAST_LINKS).select(
         F.col("node").alias("address"), "component")
 
 

@@ -32,7 +32,8 @@ def _components(edges):
     return {n: min(members) for members in groups.values() for n in members}
 
 
-def test_connected_components_brute_force(spark):
+@pytest.mark.parametrize("last_links", [0, 20, 1000])
+def test_connected_components_brute_force(spark, last_links):
     rnd = random.Random(3)
     names = [f"10.0.{i // 10}.{i % 10}" for i in range(60)]
     edges = [(rnd.choice(names), rnd.choice(names)) for _ in range(45)]
@@ -40,15 +41,16 @@ def test_connected_components_brute_force(spark):
     edges += [(f"172.16.0.{i}", f"172.16.0.{i + 1}") for i in range(30)] + [("9.9.9.9", "9.9.9.9")]
     edges += edges[:5]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r["node"]: r["component"] for r in graph.connected_components(df, "src", "dst").collect()}
+    got = {r["node"]: r["component"] for r in graph.connected_components(df, "src", "dst", last_links=last_links).collect()}
     assert got == _components(edges)
 
 
-def test_connected_components_follow_a_long_chain(spark):
+@pytest.mark.parametrize("last_links", [0, 20, 1000])
+def test_connected_components_follow_a_long_chain(spark, last_links):
     # Numbered so that the smallest node sits at the far end of the chain.
     chain = [0, *range(400, 0, -1)]
     df = spark.createDataFrame([*zip(chain, chain[1:]), (900, None)], "src long, dst long")
-    rows = graph.connected_components(df, "src", "dst").collect()
+    rows = graph.connected_components(df, "src", "dst", last_links=last_links).collect()
     assert {r["node"] for r in rows} == set(chain)
     assert {r["component"] for r in rows} == {0}
 
