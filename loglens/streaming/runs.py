@@ -1,9 +1,10 @@
 """Runs of events that go on while a stream does: port scans and client sessions.
 
 A run ends after a silence longer than a given gap.  Lines may arrive in any
-order, so an event can start a run, make one longer or join two.  The state of
-each key holds its runs in a form in which two of them can always be merged,
-and that does not grow with the number of their events.
+order, so an event can start a run, make one longer or join two.  The state
+holds the runs of each key in a form in which two of them can always be merged,
+and that does not grow with the number of their events.  Many keys share an
+entry of the state, since most keys have few events and each entry costs a call.
 
 Each micro-batch writes the runs that it changed, and a row without values for
 each run that another one took in.  The current runs are the newest rows; a replay
@@ -13,6 +14,7 @@ of a micro-batch writes its own partition again.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -30,6 +32,9 @@ from .jobs import _run
 
 HOUR_MS = 3_600_000
 
+# Entries of the state, over which the keys are spread.  A stream must go on with the number that it began with.
+STATE_ENTRIES = 4_096
+
 # A run: its first and last millisecond, then what is known of its events.
 Run = list
 
@@ -60,20 +65,35 @@ def run_updates(events: DataFrame, keys: Sequence[str], gap_ms: int, start: Call
     kinds = {f.name: f.dataType.simpleString() for f in events.schema.fields}
     schema = ", ".join([f"{k} {kinds[k]}" for k in keys] + [shown])
     names = [*keys, *[column.split()[0] for column in shown.split(", ")]]
+    width = len(keys)
+
+    def visible(runs: list[Run]) -> dict:
+        return {row[0]: row for row in map(show, runs) if row}
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs = json.loads(state.get[0]) if state.exists else []
-        before = {row[0]: row for row in map(show, runs) if row}
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        runs = {tuple(key): of_key for key, of_key in json.loads(state.get[0])} if state.exists else {}
+        before: dict[tuple, dict] = {}
         for batch in batches:
-            new = [start(row) for row in batch.drop(columns=list(keys)).itertuples(index=False, name=None)]
-            runs = merge_runs(runs + new, gap_ms, join)
-        state.update((json.dumps(runs),))
-        after = {row[0]: row for row in map(show, runs) if row}
-        rows = [row for at, row in after.items() if before.get(at) != row]
-        rows += [(at, *[None] * (len(row) - 1)) for at, row in before.items() if at not in after]
-        yield pd.DataFrame([(*key, *row) for row in rows], columns=names, dtype=object)
-
-    return events.groupBy(*keys).applyInPandasWithState(
+            new = defaultdict(list)
+            for row in batch.drop(columns="entry").itertuples(index=False, name=None):
+                new[row[:width]].append(start(row[width:]))
+            for key, started in new.items():
+                known = runs.get(key, [])
+                if key not in before:
+                    before[key] = visible(known)
+                runs[key] = merge_runs(known + started, gap_ms, join)
+        state.update((json.dumps(list(runs.items())),))
+        rows = []
+        for key, old in before.items():
+            after = visible(runs[key])
+            rows += [(*key, *row) for at, row in after.items() if old.get(at) != row]
+            rows += [(*key, at, *[None] * (len(row) - 1)) for at, row in old.items() if at not in after]
+        if rows:
+            yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    entry = F.pmod(F.xxhash64(*keys), F.lit(STATE_ENTRIES)).alias("entry")
+    events = events.select(entry, *keys, *[c for c in events.columns if c not in keys])
+    return events.groupBy("entry").applyInPandasWithState(
         update, schema, "runs string", "update", GroupStateTimeout.NoTimeout)
 
 
@@ -133,7 +153,9 @@ def port_scan_updates(lines: DataFrame, ports: int = 20, gap_ms: int = HOUR_MS)
         seen = dict(a[2])
         for port, first in b[2].items():
             seen[port] = min(first, seen.get(port, first))
-        return [dict(sorted(seen.items(), key=lambda item: item[::-1])[:ports])]
+        if len(seen) > ports:
+            seen = dict(sorted(seen.items(), key=lambda item: item[::-1])[:ports])
+        return [seen]
 
     def show(run: Run) -> tuple | None:
         return (run[0], max(run[2].values())) if len(run[2]) == ports else None

@@ -48,3 +48,18 @@ def test_one_alert_while_the_scan_goes_on(spark, scratch):
     # A second scan, then a late line that joins both.
     assert sorted(land("d", [(265, 1), (266, 2), (267, 3)])) == [("00:00", "01:40"), ("04:25", "04:27")]
     assert land("e", [(230, 9), (10, 8)]) == [("00:00", "00:50")]
+
+
+def test_many_addresses_share_few_state_entries(spark, scratch, monkeypatch):
+    monkeypatch.setattr(runs, "STATE_ENTRIES", 4)
+    landing, out, checkpoint = (os.path.join(scratch, d) for d in ("landing", "out", "checkpoint"))
+    # Made-up hosts: each of 40 reaches two ports, then every tenth a third one.
+    for name, reached in (("a", [(h, p) for h in range(40) for p in (1, 2)]), ("b", [(h, 3) for h in range(0, 40, 10)])):
+        rows = [(name, n, f"2024-05-06T08:0{port}:00.0Z 10.255.0.1 fw x: Protocol(1)=TCP;SrcIPAddr(1)=10.0.0.{host};"
+                          f"SrcPort(1)=1;DstIPAddr(1)=10.0.1.1;DstPort(1)={port};") for n, (host, port) in enumerate(reached)]
+        spark.createDataFrame(rows, "source_file string, line_no long, value string").coalesce(1).write.mode("append").parquet(landing)
+        stream = runs.start_port_scan_alerts(stream_landed_files(spark, landing), out, checkpoint, ports=3, available_now=True)
+        stream.awaitTermination()
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in stream.recentProgress) <= 4
+    alerts = [(r["sourceip"], str(r["alert_at"])[11:16]) for r in runs.port_scan_alerts(spark, out).collect()]
+    assert sorted(alerts) == [(f"10.0.0.{h}", "00:03") for h in range(0, 40, 10)]
