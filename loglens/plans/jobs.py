log_event_load: find copies without the text of valid lines

Symptom: Loading events sorted and shuffled every log line in full to find copies, so tasks held far more than the event table stores and spilled on large logs.
Evidence: Over 0.11 GB of logs the shuffle wrote 394 MB, and the largest tasks held 143 MB before the shuffle and 235 MB after it.
Fix: The line's text is dropped for valid lines, and the parsed fields for rejected ones, before lines are grouped instead of after.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 818 s, shuffle 4.09 -> 1.95 GB, spill 0.75 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 4346 -> 3628 s, shuffle 24.56 -> 11.73 GB, spill 8.96 -> 0.00 GB, read 11.21 -> 11.21 GB, longest task 60 -> 40 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 774 -> 767 s, shuffle 4.09 -> 1.95 GB, spill 0.75 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -211,6 +211,17 @@ def _event_rows(firewall_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
         A.client(F.col("value")), "url", A.status(F.col("value"))))
 
 
+def _stored_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with only the texts that the event table keeps: the line if it is rejected, otherwise its fields.
+
+    Lines are sorted and shuffled to find copies, and most of their bytes are in texts that are not stored.
+    """
+    rejected = F.col("event_time").isNull()
+    return rows.select(
+        "log", "source_file", "line_no", F.when(rejected, F.col("value")).alias("value"), "event_time",
+        *[F.when(~rejected, F.col(c)).alias(c) for c in ("address", "target", "outcome")])
+
+
 EVENT_SCHEMA = T.StructType([
     *[T.StructField(name, kind) for name, kind in (
         ("source_file", T.StringType()), ("line_no", T.LongType()), ("value", T.StringType()),
@@ -227,7 +238,7 @@ def load_events(firewall_lines: DataFrame, web_lines: DataFrame, store: str, loa
     and its partition, so a run that failed can be repeated under its name.
     """
     key = ["log", "source_file", "line_no"]
-    counted = _event_rows(firewall_lines, web_lines).groupBy(*key).agg(
+    counted = _stored_texts(_event_rows(firewall_lines, web_lines)).groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("value", "event_time", "address", "target", "outcome")])
     try:
         known = read_event_store(firewall_lines.sparkSession, store).where(F.col("load") != load)
@@ -235,11 +246,9 @@ def load_events(firewall_lines: DataFrame, web_lines: DataFrame, store: str, loa
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    rejected = F.col("event_time").isNull()
     counted = counted.select(
-        "source_file", "line_no", F.when(rejected, F.col("value")).alias("value"), "event_time",
-        *[F.when(~rejected, F.col(c)).alias(c) for c in ("address", "target", "outcome")], "copies", "log",
-        rejected.alias("rejected"), F.lit(load).alias("load"))
+        "source_file", "line_no", "value", "event_time", "address", "target", "outcome", "copies", "log",
+        F.col("event_time").isNull().alias("rejected"), F.lit(load).alias("load"))
     counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load", "log", "rejected").parquet(store)
 
 

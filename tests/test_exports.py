@@ -56,3 +56,27 @@ def test_events_load_once(spark, odd_tables, scratch):
     assert everything.where("rejected AND value IS NULL").count() == 0
     report = jobs.event_load_report(spark, store).collect()
     assert all(r["read"] == r["copied"] + r["loaded"] + r["rejected"] for r in report)
+
+
+def test_event_load_carries_only_stored_texts(spark, scratch):
+    # Log lines made up for this test.
+    good = ("2024-05-06T08:00:00.5Z 10.9.9.9 fw: SrcIPAddr(1)=10.0.0.1;SrcPort(2)=5;DstIPAddr(3)=10.0.0.2;DstPort(4)=80;"
+            "Protocol(5)=TCP;Event(6)=Deny")
+    request = '10.0.0.7 - - [06/May/2024:08:00:00 +0800] "GET /a HTTP/1.1" 200 5 "-" "made up"'
+    schema = "source_file string, line_no long, value string"
+    logs = (spark.createDataFrame([("f", 1, good), ("f", 1, good), ("f", 2, "no record"), ("f", 3, None), (None, 4, good)], schema),
+            spark.createDataFrame([("w", 1, request), ("w", 2, "no request"), ("w", 2, "no request")], schema))
+    carried = jobs._stored_texts(jobs._event_rows(*logs))
+    assert carried.where("event_time IS NOT NULL AND value IS NOT NULL").count() == 0
+    assert carried.where("event_time IS NULL AND coalesce(address, target, outcome) IS NOT NULL").count() == 0
+
+    store = os.path.join(scratch, "events")
+    jobs.load_events(*logs, store, "one")
+    found = jobs.read_event_store(spark, store).select(
+        "log", "source_file", "line_no", "value", "address", "target", "outcome", "copies", "rejected").collect()
+    event = (None, "10.0.0.1", "10.0.0.2:80", "Deny")
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("firewall", "f", 1, *event, 2, False), ("firewall", None, 4, *event, 1, False),
+        ("firewall", "f", 2, "no record", None, None, None, 1, True), ("firewall", "f", 3, None, None, None, None, 1, True),
+        ("web", "w", 1, None, "10.0.0.7", "/a", "200", 1, False),
+        ("web", "w", 2, "no request", None, None, None, 2, True)], key=str)
