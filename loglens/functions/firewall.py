nat_lease_history: search for whole keys by their plain text first

Symptom: Listing the leases of translated addresses spent nearly all its time in the scan of the firewall log.
Evidence: Over 0.07 GB it took 1131 CPU seconds a GB, 72 s of them in the stage that reads lines. The patterns of its four extra fields began with a look at the character before, so Java tried them at every character of a line.
Fix: The pattern now starts with the key's text, which Java can skip to, and then checks the character before it. It matches the same texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 241 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 70 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4346 -> 527 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 94 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 956 -> 230 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -50,8 +50,12 @@ def keyed_text(value: Column, key: str) -> Column:
 
 
 def whole_keyed_text(value: Column, key: str) -> Column:
-    """Like :func:`keyed_text`, but never inside a longer key: no letter or digit stands before ``key``."""
-    return keyed_text(value, r"(?<![\p{L}\p{N}])" + key)
+    """Like :func:`keyed_text`, but never inside a longer key: no letter or digit stands before ``key``.
+
+    The pattern starts with the key and then looks back over it, because Java
+    skips through a line only for patterns that start with plain text.
+    """
+    return keyed_text(value, key + r"(?<![\p{L}\p{N}]" + key + ")")
 
 
 def source_ip(value: Column) -> Column:

@@ -1,7 +1,9 @@
 """Field extraction edge cases for firewall and access-log lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from loglens.functions import firewall as FW
 from loglens.operators import parse as P
 
 BASE = ("2024-03-01T10:00:00.250Z 192.0.2.1 fw-a FILTER: Protocol(1001)=TCP;SrcIPAddr(1003)=10.0.0.5;"
@@ -154,3 +156,14 @@ def test_access_extras(spark):
 def test_offset_parameter(spark, offset, expected):
     df = spark.createDataFrame([(1, BASE)], "line_no long, value string")
     assert P.parse_firewall_log(df, utc_offset_hours=offset).first()["time"] == expected
+
+
+def test_whole_key_is_found_by_plain_text(spark):
+    # Texts made up for this test; a letter beyond the first 65,536 characters does not count as one.
+    texts = {"SrcPort(1)=a;": "a", "xSrcPort(1)=a;SrcPort()=b": "b", "NATSrcPort(1)=a": "", "\u00e9SrcPort(1)=a": "", "7SrcPort(1)=a": "",
+             "_SrcPort(1)=a": "a", "SrcPortSrcPort(1)=a": "", "SrcPort(x)=a;SrcPort(2)=b": "b", "\U00010400SrcPort(1)=a": "a",
+             "SrcPort(1)=;SrcPort(1)=b": "", "srcport(1)=a": "", "": "", None: None}
+    found = spark.createDataFrame([(t,) for t in texts], "value string").select(
+        "value", FW.whole_keyed_text(F.col("value"), "SrcPort").alias("port"))
+    assert {r["value"]: r["port"] for r in found.collect()} == texts
+    assert ", SrcPort(" in found._jdf.queryExecution().toString()
