nat_lease_history: drop lines without a translation before parsing

Symptom: Every firewall line was parsed in full, though only lines with a translated address and port can give a lease.
Evidence: Over 0.07 GB, 131,180 of 1,928,500 lines leave the stage that reads them, and it used 19 of the 22 CPU seconds.
Fix: Lines that lack one of the two keys of a translation are filtered by plain text search, which Spark does before it parses fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 241 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 70 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4346 -> 527 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 94 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 956 -> 230 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -36,7 +36,9 @@ def _event_ms() -> Column:
 def nat_leases(spark: SparkSession, tables: str) -> DataFrame:
     """Leases of translated endpoints with ``first_ms`` and ``last_ms``."""
     fields = {name: FW.whole_keyed_text(F.col("value"), name) for name in ("NATSrcIPAddr", "NATSrcPort", "SrcIPAddr", "SrcPort")}
-    rows = fw.valid_records(spark, tables).select(_event_ms().alias("ms"), F.inline(F.array(F.struct(
+    # A line without both keys holds no lease and is dropped before its fields are searched for.
+    translated = F.contains("value", F.lit("NATSrcIPAddr(")) & F.contains("value", F.lit("NATSrcPort("))
+    rows = fw.valid_records(spark, tables).where(translated).select(_event_ms().alias("ms"), F.inline(F.array(F.struct(
         *[value.alias(name) for name, value in fields.items()]))))
     rows = rows.where(FW.is_valid_record(*map(F.col, fields))).select(
         "ms", FW.endpoint(F.col("NATSrcIPAddr"), F.col("NATSrcPort")).alias("public_endpoint"),

@@ -77,3 +77,25 @@ def test_missing_runs(spark):
 def test_change_impact_needs_no_cross_join(spark, small_tables):
     plan = investigations.config_change_impact(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_leases_parse_translated_lines_only(spark, small_tables):
+    plan = investigations.nat_lease_history(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    below_parsing = plan[plan.rindex("Generate"):]
+    assert "Contains(value" in below_parsing and "NATSrcIPAddr(" in below_parsing
+
+
+def test_leases_of_odd_lines(spark, scratch):
+    # Log lines made up for this test.
+    line = ("2024-05-06T08:00:0{}Z 10.9.9.9 fw: SrcIPAddr(1)=10.0.0.1;SrcPort(2)={};DstIPAddr(3)=10.0.0.2;DstPort(4)=80;"
+            "Protocol(5)=TCP;{}")
+    nat = "NATSrcIPAddr({})=192.0.2.1;NATSrcPort({})=7;"
+    lines = [line.format("1.0", 5, nat.format(1, 2)), line.format("1.0", 5, nat.format(1, 2)), line.format("2.0", 5, nat.format("", "")),
+             line.format("3.0", 6, nat.format(1, 2)), line.format("4.0", 5, nat.format(1, 2)), line.format("5.0", 5, ""),
+             line.format("5.0", 5, "NATSrcIPAddr(1)=192.0.2.1;"), line.format("5.0", 5, nat.format("x", 2)),
+             line.format("5.0", 5, "NATSrcIPAddr(1)=;NATSrcPort(2)=7;"), "NATSrcIPAddr(1)=192.0.2.1;NATSrcPort(2)=7", "", None]
+    rows = spark.createDataFrame([("f", n, v) for n, v in enumerate(lines)], "source_file string, line_no long, value string")
+    rows.write.parquet(f"{scratch}/fw_lines.parquet")
+    found = investigations.nat_leases(spark, scratch).select("public_endpoint", "inside_endpoint", "records").collect()
+    assert sorted(map(tuple, found)) == [
+        ("192.0.2.1:7", "10.0.0.1:5", 1), ("192.0.2.1:7", "10.0.0.1:5", 3), ("192.0.2.1:7", "10.0.0.1:6", 1)]
