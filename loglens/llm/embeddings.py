op10_embedding_near_dedup: compare vectors of two cells once

Symptom: Linking near-duplicate vectors spends most of its time in the comparison of pairs, and twice on most of them.
Evidence: Over 0.02 GB it took 945 CPU seconds a GB. Two vectors with different nearest pivots were guests in each other's cell, so 717,738 rows were shuffled to the comparison for 51,282 vectors.
Fix: A vector is a guest only in cells before its own, and a link with a guest counts for both vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 230 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5953 -> 3055 s, shuffle 37.58 -> 20.87 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 96 -> 53 s, peak JVM execution memory of a task 470 -> 252 MB; with hot keys, at 0.6 GB of input CPU 270 -> 244 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -45,14 +45,16 @@ def cells_of(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame
 
     A vector's home is its nearest pivot's cell.  By the triangle inequality a
     vector within ``radius`` of it can only have a home whose pivot is at most
-    two radii further away than its own; the vector is a guest in those cells.
+    two radii further away than its own.  The same holds the other way round, so
+    the vector is a guest only in those of these cells that come before its own.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = unit(matrix(batch.column("vector"))) @ pivots.T
             far = np.sqrt(np.maximum(2 - 2 * near, 0))
             nearest = far.argmin(axis=1)
-            rows, cells = np.nonzero(far <= far.min(axis=1, keepdims=True) + 2 * radius + 1e-9)
+            near_enough = far <= far.min(axis=1, keepdims=True) + 2 * radius + 1e-9
+            rows, cells = np.nonzero(near_enough & (np.arange(len(pivots)) <= nearest[:, None]))
             dealt = batch.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cells.astype(np.int32)), pa.array(cells == nearest[rows]), *dealt.columns],
@@ -68,8 +70,10 @@ def near_vectors(classes: DataFrame, cosine: float, tile: int = TILE) -> tuple[D
     ``classes`` has ``node``, ``copies`` and ``vector``.  ``links`` adds up the
     copies of all linked vectors.  The cells of :func:`cells_of` are joined
     independently: the vectors at home in a cell meet all its vectors, in pairs
-    of tiles of about ``tile`` rows, so no task receives a whole cell.  Links that
-    add nothing to the groups of a pair of tiles are counted but not returned.
+    of tiles of about ``tile`` rows, so no task receives a whole cell.  A link
+    with a guest is met once and counts for both ends; one between two vectors at
+    home is met from either side.  Links that add nothing to the groups of a pair
+    of tiles are counted but not returned.
     """
     rows = classes.count()
     wanted = min(MOST_PIVOTS, -(-rows // tile))
@@ -85,7 +89,7 @@ def near_vectors(classes: DataFrame, cosine: float, tile: int = TILE) -> tuple[D
         "second", F.explode(F.sequence(F.lit(0), F.col("members") - 1)))
     member = dealt.where("homes > 0").withColumn("second", F.pmod(spread, "members").cast("int")).withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("homes") - 1)))
-    columns = ["cell", "first", "second", "node", "copies", "vector"]
+    columns = ["cell", "first", "second", "home", "node", "copies", "vector"]
     paired = home.select(F.lit(True).alias("left"), *columns).union(member.select(F.lit(False), *columns))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -93,9 +97,10 @@ def near_vectors(classes: DataFrame, cosine: float, tile: int = TILE) -> tuple[D
         vectors = unit(matrix(rows["vector"]))
         small = vectors.astype(np.float32)
         left, right = np.flatnonzero(rows["left"]), np.flatnonzero(~rows["left"])
+        guest = ~rows["home"].to_numpy()[right]
         # A vector may stand on both sides; its group must be one.
         _, number = np.unique(nodes, return_inverse=True)
-        forest, links = Forest(int(number.max()) + 1), np.zeros(len(left), np.int64)
+        forest, links = Forest(int(number.max()) + 1), np.zeros(len(rows), np.int64)
         for start in range(0, len(left), STRIP):
             strip = left[start:start + STRIP]
             near = small[strip] @ small[right].T
@@ -107,13 +112,14 @@ def near_vectors(classes: DataFrame, cosine: float, tile: int = TILE) -> tuple[D
             a, b = a[keep], b[keep]
             other = nodes[strip[a]] != nodes[right[b]]
             a, b = a[other], b[other]
-            links[start:start + STRIP] += np.bincount(a, copies[right[b]], len(strip)).astype(np.int64)
+            links[strip] += np.bincount(a, copies[right[b]], len(strip)).astype(np.int64)
+            links[right] += np.where(guest, np.bincount(b, copies[strip[a]], len(right)), 0).astype(np.int64)
             forest.add(number[strip[a]], number[right[b]])
         name = np.unique(nodes)
         a, b = forest.pairs()
         linked = links > 0
         return pd.DataFrame({
-            "a": np.concatenate([nodes[left[linked]], name[a]]),
+            "a": np.concatenate([nodes[linked], name[a]]),
             "b": pd.array(np.concatenate([np.zeros(linked.sum(), np.int64), name[b]]), dtype="Int64"),
             "links": np.concatenate([links[linked], np.zeros(len(a), np.int64)]),
         })

@@ -1,6 +1,6 @@
 import numpy as np
 
-from loglens.llm.embeddings import similar_vectors
+from loglens.llm.embeddings import cells_of, similar_vectors
 
 
 def test_links_match_brute_force(spark):
@@ -35,3 +35,21 @@ def test_no_vectors(spark):
     assert similar_vectors(none).count() == 0
     assert similar_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).collect() == [
         (1, 0, 1, True)]
+
+
+def test_pairs_of_cells_meet_once(spark):
+    vectors = np.random.default_rng(5).normal(size=(200, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+    pivots = vectors[:5] / np.linalg.norm(vectors[:5], axis=1, keepdims=True)
+    dealt = cells_of(table, pivots, 0.4).collect()
+    homes = {r["node"]: r["cell"] for r in dealt if r["home"]}
+    assert len(homes) == len(vectors) < len(dealt)
+    assert all(r["cell"] < homes[r["node"]] for r in dealt if not r["home"])
+
+
+def test_different_vectors_with_one_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0]), (3, [0.1, 1.0]), (4, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for tile in (8192, 1):
+        assert sorted(map(tuple, similar_vectors(table, tile=tile).collect())) == [
+            (1, 3, 1, True), (1, 3, 1, True), (2, 1, 1, False), (3, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
