op10_embedding_near_dedup: find near pairs with one flat search

Symptom: In the comparison of vectors, looking up which pairs are near took longer than computing their cosines.
Evidence: Over 0.02 GB, Python used 345 of 715 CPU seconds a GB, nearly all in that step. NumPy's search over a two-dimensional mask is slow where few entries are set.
Fix: The mask is searched as one flat array, and the places found are split into row and column.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 230 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5953 -> 3055 s, shuffle 37.58 -> 20.87 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 96 -> 53 s, peak JVM execution memory of a task 470 -> 252 MB; with hot keys, at 0.6 GB of input CPU 270 -> 244 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -104,7 +104,8 @@ def near_vectors(classes: DataFrame, cosine: float, tile: int = TILE) -> tuple[D
         for start in range(0, len(left), STRIP):
             strip = left[start:start + STRIP]
             near = small[strip] @ small[right].T
-            a, b = np.nonzero(near >= cosine - DOUBT)
+            # Few pairs are near, and np.nonzero is slow to pass over the others in two dimensions.
+            a, b = np.divmod(np.flatnonzero(near >= cosine - DOUBT), len(right))
             doubtful = np.flatnonzero(near[a, b] < cosine + DOUBT)
             exact = np.einsum("ij,ij->i", vectors[strip[a[doubtful]]], vectors[right[b[doubtful]]])
             keep = np.ones(len(a), bool)
